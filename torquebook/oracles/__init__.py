@@ -1,0 +1,19 @@
+"""Independent DuckDB statements of what the queries return.
+
+Each ``.sql`` file in this folder states one query's result in DuckDB SQL
+over the tables registered as views under their names.  Tests run them and
+compare with the Spark results.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> DuckDB SQL, one per ``.sql`` file in this package."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))
