@@ -39,9 +39,12 @@ def validate_sales(typed: DataFrame, limits=None) -> DataFrame:
     limits = dict(TEXT_LIMITS, **(limits or {}))
     required = [f for f in EXPORT_FIELDS if f not in OPTIONAL_FIELDS]
     errors = F.col("parse_errors")
-    missing = F.lit(False)
-    for f in required:
-        missing = missing | (F.col(f).isNull() & ~F.array_contains(errors, f))
+    # A required field is NULL either because its text was empty or because it
+    # failed to parse (and is then listed in parse_errors), so some field is
+    # missing exactly when the NULL count exceeds the listed failures.
+    null_required = sum(F.col(f).isNull().cast("int") for f in required)
+    failed_required = F.size(F.array_except(errors, F.array(*[F.lit(f) for f in OPTIONAL_FIELDS])))
+    missing = null_required > failed_required
     too_long = F.lit(False)
     for f, limit in limits.items():
         too_long = too_long | (F.length(F.col(f)) > limit)
@@ -115,24 +118,25 @@ def resolve_existing(judged: DataFrame, existing_ids: DataFrame, broadcast_new_i
     shuffled; otherwise both sides are shuffled on the id.
     """
     file_key = F.struct("file_first_landed", "source_file")
-    # Invalid lines keep their reasons; only valid lines (whose ids are never
-    # NULL) take part in the key joins.  Semi and anti joins against the
-    # fact's ids need no distinct pass over the fact and cannot multiply lines.
-    invalid = judged.where(~F.col("is_valid")).withColumn("accepted", F.lit(False))
-    valid = judged.where(F.col("is_valid"))
+    valid = F.col("is_valid")
+    # The fact's ids that occur among the batch's valid lines: a semi join,
+    # so the fact needs no distinct pass and the (small) hit list is deduplicated.
+    batch_ids = judged.where(valid).select("transaction_id")
     ids = existing_ids.select("transaction_id")
     if broadcast_new_ids:
-        ids = ids.join(F.broadcast(valid.select("transaction_id").distinct()), "transaction_id", "left_semi")
-    known = valid.join(ids, "transaction_id", "left_semi").withColumn("accepted", F.lit(False))
-    fresh = valid.join(ids, "transaction_id", "left_anti")
-    winners = fresh.groupBy("transaction_id").agg(F.min(file_key).alias("_first_file"))
-    fresh = fresh.join(winners, "transaction_id", "left").withColumn(
-        "accepted", F.coalesce(file_key == F.col("_first_file"), F.lit(False))
-    ).drop("_first_file")
-    out = invalid.unionByName(known).unionByName(fresh)
-    return out.withColumn(
-        "reasons", F.when(F.col("is_valid") & ~F.col("accepted"), F.array(F.lit("exists"))).otherwise(F.col("reasons"))
-    ).withColumn("is_valid", F.col("accepted"))
+        batch_ids = F.broadcast(batch_ids.distinct())
+    hits = ids.join(batch_ids, "transaction_id", "left_semi").distinct().withColumn("_known", F.lit(True))
+    flagged = judged.join(hits, "transaction_id", "left")
+    fresh = valid & F.col("_known").isNull()
+    winners = flagged.where(fresh).groupBy("transaction_id").agg(F.min(file_key).alias("_first_file"))
+    resolved = flagged.join(winners, "transaction_id", "left")
+    accepted = F.coalesce(fresh & (file_key == F.col("_first_file")), F.lit(False))
+    return (
+        resolved.withColumn("accepted", accepted)
+        .withColumn("reasons", F.when(valid & ~F.col("accepted"), F.array(F.lit("exists"))).otherwise(F.col("reasons")))
+        .withColumn("is_valid", F.col("accepted"))
+        .drop("_known", "_first_file")
+    )
 
 
 def judge_files(lines: DataFrame, existing_ids: DataFrame, limits=None) -> DataFrame:

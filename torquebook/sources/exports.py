@@ -23,22 +23,13 @@ TRUE_TEXT = ("1", "true")
 FALSE_TEXT = ("0", "false")
 
 
-def _text(name: str) -> Column:
-    c = F.col(name)
-    return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
-
-
-def _typed(name: str, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, parse-failure flag) for one export field."""
-    raw = _text(name)
+def _typed(name: str, dtype: T.DataType) -> Column:
+    """Typed value of one export field, given its text with empty text as NULL."""
+    raw = F.col(name)
     if isinstance(dtype, T.StringType):
-        if name == "quarter":
-            value = (
-                F.when(raw.rlike(r"^Q[1-4]$"), raw)
-                .when(raw.rlike(r"^[1-4]$"), F.concat(F.lit("Q"), raw))
-            )
-        else:
-            return raw, F.lit(False)
+        if name != "quarter":
+            return raw
+        value = F.when(raw.rlike(r"^Q[1-4]$"), raw).when(raw.rlike(r"^[1-4]$"), F.concat(F.lit("Q"), raw))
     elif isinstance(dtype, T.DateType):
         value = F.when(raw.rlike(DATE_TEXT), F.try_to_date(raw, "yyyy-MM-dd"))
     elif isinstance(dtype, T.IntegerType):
@@ -50,10 +41,7 @@ def _typed(name: str, dtype: T.DataType) -> tuple[Column, Column]:
         value = F.when(low.isin(*TRUE_TEXT), F.lit(True)).when(low.isin(*FALSE_TEXT), F.lit(False))
     else:
         raise TypeError(f"no text rule for {name}: {dtype}")
-    failed = raw.isNotNull() & value.isNull()
-    if name == "federal_tax_credit":
-        value = F.when(raw.isNull(), F.lit(0).cast(dtype)).otherwise(value)
-    return value.cast(dtype), failed
+    return value.cast(dtype)
 
 
 def load_sales_csv(lines: DataFrame, keep=()) -> DataFrame:
@@ -63,18 +51,31 @@ def load_sales_csv(lines: DataFrame, keep=()) -> DataFrame:
     result has the same two keys, the 19 typed fields, ``created_at`` (the
     load time) and ``parse_errors`` (failed column names in column order).
     The ``keep`` columns are passed through unchanged.
+
+    Three narrow projections (text, typed value, error list) keep every
+    parsed value computed once per line.
     """
     types = {f.name: f.dataType for f in FACT_SCHEMA.fields}
-    typed, flags = [], []
-    for name in EXPORT_FIELDS:
-        value, failed = _typed(name, types[name])
-        typed.append(value.alias(name))
-        flags.append(F.when(failed, F.lit(name)))
-    errors = F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("parse_errors")
-    extra = list(keep)
-    return lines.select(
-        "source_file", "line_no", *extra, *typed, F.current_timestamp().alias("created_at"), errors
+    passthrough = ["source_file", "line_no", *keep]
+    text = lines.select(
+        *passthrough, *[F.when(F.col(n) == "", F.lit(None).cast("string")).otherwise(F.col(n)).alias(n) for n in EXPORT_FIELDS]
+    )
+    parsed = text.select(
+        *passthrough,
+        *[F.col(n).alias(f"_text_{n}") for n in EXPORT_FIELDS],
+        *[_typed(n, types[n]).alias(n) for n in EXPORT_FIELDS],
     )
+    flags = [
+        F.when(F.col(f"_text_{n}").isNotNull() & F.col(n).isNull(), F.lit(n))
+        for n in EXPORT_FIELDS
+        if not isinstance(types[n], T.StringType) or n == "quarter"
+    ]
+    errors = F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("parse_errors")
+    credit = F.coalesce(F.col("federal_tax_credit"), F.when(F.col("_text_federal_tax_credit").isNull(), F.lit(0)))
+    typed = [
+        (credit.cast(types[n]) if n == "federal_tax_credit" else F.col(n)).alias(n) for n in EXPORT_FIELDS
+    ]
+    return parsed.select(*passthrough, *typed, F.current_timestamp().alias("created_at"), errors)
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
