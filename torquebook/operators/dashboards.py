@@ -23,7 +23,12 @@ from torquebook.operators.aggregates import metrics
 from torquebook.operators.regions import join_regions
 from torquebook.schema import VEHICLE_TYPES
 
-WHOLE = Window.partitionBy()
+
+
+def _whole():
+    """Window over all rows of a grouped (small) result."""
+    return Window.partitionBy()
+
 PAGE_YEARS = (2019, 2020, 2021, 2022, 2023, 2024)
 ADDITIVE = ("n", "revenue", "net_revenue", "bev", "inc", "sat_sum", "sat_n")
 
@@ -62,7 +67,7 @@ def regional_page(sales: DataFrame, regions: DataFrame, years=PAGE_YEARS) -> Dat
         "region",
         "state_code",
         "total_revenue",
-        pct_rounded("total_revenue", F.sum("total_revenue").over(WHOLE), 2).alias("revenue_share_pct"),
+        pct_rounded("total_revenue", F.sum("total_revenue").over(_whole()), 2).alias("revenue_share_pct"),
         *[f"revenue_{y}" for y in years],
     )
 
@@ -129,7 +134,7 @@ def incentive_page(sales: DataFrame) -> DataFrame:
     return g.select(
         "incentive_applied",
         F.col("n").alias("transactions"),
-        pct_rounded("n", F.sum("n").over(WHOLE), 2).alias("share_pct"),
+        pct_rounded("n", F.sum("n").over(_whole()), 2).alias("share_pct"),
         mean_rounded("credits", "n", 0).alias("avg_credit"),
         mean_rounded("revenue", "n", 0).alias("avg_price"),
         mean_rounded("sat_sum", "sat_n", 3).alias("avg_satisfaction"),
@@ -145,9 +150,9 @@ def bev_opportunity_regions(sales: DataFrame) -> DataFrame:
     g = sales.groupBy("region").agg(*metrics("n", "bev"))
     g = g.select(
         "*",
-        F.sum("n").over(WHOLE).alias("_all_n"),
-        F.sum("bev").over(WHOLE).alias("_all_bev"),
-        F.count(F.lit(1)).over(WHOLE).alias("_regions"),
+        F.sum("n").over(_whole()).alias("_all_n"),
+        F.sum("bev").over(_whole()).alias("_all_bev"),
+        F.count(F.lit(1)).over(_whole()).alias("_regions"),
     )
     n, bev = as_decimal("n"), as_decimal("bev")
     keep = (n * as_decimal("_regions") > as_decimal("_all_n")) & (bev * as_decimal("_all_n") < as_decimal("_all_bev") * n)
@@ -164,8 +169,8 @@ def segment_price_premium(sales: DataFrame, base: str = "Individual") -> DataFra
     """Each segment's mean price as a percentage above the base segment's mean."""
     g = sales.groupBy("customer_segment").agg(*metrics("n", "revenue"))
     is_base = F.col("customer_segment") == base
-    base_rev = F.max(F.when(is_base, F.col("revenue"))).over(WHOLE)
-    base_n = F.max(F.when(is_base, F.col("n"))).over(WHOLE)
+    base_rev = F.max(F.when(is_base, F.col("revenue"))).over(_whole())
+    base_n = F.max(F.when(is_base, F.col("n"))).over(_whole())
     n, bn = as_decimal("n"), as_decimal(base_n)
     premium = rational_round((F.col("revenue") * bn - base_rev * n) * F.lit(100), n * base_rev, 2)
     return g.select(

@@ -204,8 +204,10 @@ def _measure(name: str) -> Column:
 
 
 def _growth() -> Column:
+    """(revenue - prior) / prior from the exact difference; 0 without prior revenue."""
     prior = F.col("_prior_revenue")
-    return F.coalesce(div(as_decimal(F.col("revenue"), 38, 2) - prior, prior), F.lit(0).cast("decimal(38,18)"))
+    change = (F.col("revenue") - prior).cast("double")
+    return F.coalesce(F.try_divide(change, F.when(prior != 0, prior.cast("double"))), F.lit(0.0))
 
 
 def _potential() -> Column:

@@ -39,7 +39,12 @@ from torquebook.functions.numeric import (
 from torquebook.operators.aggregates import metrics
 from torquebook.operators.regions import join_regions
 
-WHOLE = Window.partitionBy()
+
+
+def _whole():
+    """Window over all rows of a grouped (small) result."""
+    return Window.partitionBy()
+
 
 # Five-factor market potential: (weight, scaling) of mean price, volume,
 # incentive rate, mean rating and BEV rate; see ``market_potential``.
@@ -108,7 +113,7 @@ def regional_market(sales: DataFrame, regions: DataFrame) -> DataFrame:
             F.col("n").alias("total_transactions"),
             F.col("revenue").alias("total_revenue"),
             mean_rounded("revenue", "n", 2).alias("avg_sale_price"),
-            pct_rounded("revenue", F.sum("revenue").over(WHOLE), 2).alias("revenue_share_pct"),
+            pct_rounded("revenue", F.sum("revenue").over(_whole()), 2).alias("revenue_share_pct"),
             pct_rounded("bev", "n", 2).alias("bev_penetration_pct"),
             pct_rounded("inc", "n", 2).alias("incentive_rate_pct"),
             F.col("credits").alias("total_tax_credits"),
@@ -169,8 +174,8 @@ def brand_competition(sales: DataFrame) -> DataFrame:
             "brand",
             F.col("n").alias("units_sold"),
             millions_rounded("revenue", 2).alias("revenue_millions"),
-            pct_rounded("n", F.sum("n").over(WHOLE), 2).alias("unit_market_share_pct"),
-            pct_rounded("revenue", F.sum("revenue").over(WHOLE), 2).alias("rev_market_share_pct"),
+            pct_rounded("n", F.sum("n").over(_whole()), 2).alias("unit_market_share_pct"),
+            pct_rounded("revenue", F.sum("revenue").over(_whole()), 2).alias("rev_market_share_pct"),
             mean_rounded("revenue", "n", 2).alias("avg_price"),
             rounded("price_min", 2).alias("min_price"),
             rounded("price_max", 2).alias("max_price"),
@@ -302,7 +307,7 @@ def segment_breakdown(sales: DataFrame) -> DataFrame:
         mean_rounded("sat_sum", "sat_n", 2).alias("avg_satisfaction"),
         pct_rounded("inc", "n", 1).alias("incentive_usage_pct"),
         millions_rounded("credits", 2).alias("total_credits_millions"),
-        pct_rounded("n", F.sum("n").over(WHOLE), 2).alias("overall_share_pct"),
+        pct_rounded("n", F.sum("n").over(_whole()), 2).alias("overall_share_pct"),
     ).orderBy(F.desc("revenue_millions"), "customer_segment", "vehicle_type")
 
 
@@ -340,7 +345,7 @@ def price_tiers(sales: DataFrame, bounds=PRICE_TIER_BOUNDS, labels=PRICE_TIER_LA
         F.col("n").alias("transactions"),
         mean_rounded("revenue", "n", 0).alias("avg_price"),
         millions_rounded("revenue", 2).alias("revenue_millions"),
-        pct_rounded("n", F.sum("n").over(WHOLE), 2).alias("market_share_pct"),
+        pct_rounded("n", F.sum("n").over(_whole()), 2).alias("market_share_pct"),
         mean_rounded("sat_sum", "sat_n", 2).alias("avg_satisfaction"),
         pct_rounded("inc", "n", 1).alias("incentive_rate_pct"),
         mean_of("revenue", "n").alias("_mean"),
