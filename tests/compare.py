@@ -49,11 +49,17 @@ def _close(a, b, rel):
     return a == b
 
 
+# Load-time stamps differ between any two runs and are never compared.
+UNCOMPARED = ("created_at",)
+
+
 def assert_same(spark_df, sql: str, tables_dir: str, rel: float = 1e-9):
     cols, expected = duckdb_result(sql, tables_dir)
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
-    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    keep = [i for i, c in enumerate(cols) if c not in UNCOMPARED]
+    cols = [cols[i] for i in keep]
+    got = sorted((tuple(_norm(r[i]) for i in keep) for r in spark_df.collect()), key=_key)
+    want = sorted((tuple(_norm(r[i]) for i in keep) for r in expected), key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         for name, a, b in zip(cols, g, w):
