@@ -14,6 +14,7 @@ from torquebook.functions.calendar import day_name, season
 from torquebook.functions.numeric import count_true, growth_pct_rounded, mean_of, mean_rounded, pct_rounded, rate
 from torquebook.operators.aggregates import metrics
 from torquebook.operators.regions import join_regions
+from torquebook.sources.tables import REGION_BROADCAST_MAX_ROWS
 from torquebook.schema import CHARGING_TYPES, CUSTOMER_SEGMENTS, TAX_CREDITS, VEHICLE_TYPES
 
 
@@ -33,11 +34,14 @@ def unmatched_regions(sales: DataFrame, regions: DataFrame) -> DataFrame:
 def fact_consistency_audit(sales: DataFrame, regions: DataFrame) -> DataFrame:
     """Count rows breaking each unenforced relation; always all seven rules.
 
-    One pass: the region check joins the (broadcast) name list, and every
-    rule is a conditional count in a single global aggregate.
+    One pass: the region check joins the name list (broadcast when its size
+    check allows), and every rule is a conditional count in a single global
+    aggregate.
     """
     names = regions.select(F.col("region_name"), F.lit(True).alias("_known")).distinct()
-    checked = sales.join(F.broadcast(names), sales["region"] == names["region_name"], "left")
+    if regions.count() <= REGION_BROADCAST_MAX_ROWS:
+        names = F.broadcast(names)
+    checked = sales.join(names, sales["region"] == names["region_name"], "left")
     d = F.col("sale_date")
     rules = {
         "net_price": F.col("net_price_usd") != F.col("sale_price_usd") - F.col("federal_tax_credit"),
