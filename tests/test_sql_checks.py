@@ -14,3 +14,8 @@ CHECKED = sorted(statements())
 @pytest.mark.parametrize("name", CHECKED)
 def test_matches_duckdb(spark, sf001, name):
     assert_same(getattr(runs, name)(spark, sf001), statements()[name], sf001)
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_matches_duckdb_on_odd_rows(spark, odd, name):
+    assert_same(getattr(runs, name)(spark, odd), statements()[name], odd)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torquebook.operators import analytics, audits, dashboards, dimensions, measures, quality, reports, views
+from torquebook.operators import analytics, audits, competition, dashboards, dimensions, measures, quality, reports, views
 from torquebook.plans import ingest as ingest_job
 from torquebook.plans import warehouse
 from torquebook.streaming import exports as streams
@@ -158,6 +158,18 @@ def brand_share_trend(spark, tables_dir):
     return reports.brand_share_trend(_sales(spark, tables_dir))
 
 
+def brand_concentration(spark, tables_dir):
+    return competition.brand_concentration(_sales(spark, tables_dir))
+
+
+def state_monthly_momentum(spark, tables_dir):
+    return competition.state_monthly_momentum(_sales(spark, tables_dir))
+
+
+def model_range_value(spark, tables_dir):
+    return competition.model_range_value(_sales(spark, tables_dir))
+
+
 def segment_yearly_behavior(spark, tables_dir):
     return reports.segment_yearly_behavior(_sales(spark, tables_dir))
 
