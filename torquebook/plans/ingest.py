@@ -136,7 +136,9 @@ def load_batch(landing: DataFrame, store: SalesStore, files: DataFrame, batch_id
     (
         judged.where(F.col("accepted"))
         .select(*FACT_COLUMNS)
-        .repartition("year")
+        # Groups rows of a year into few files; adaptive execution splits a
+        # year that is too large for one task instead of sending it to one.
+        .hint("rebalance", "year")
         .write.mode("overwrite")
         .partitionBy("year")
         .parquet(store.path(f"added/batch_id={batch_id}"))
