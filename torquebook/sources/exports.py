@@ -10,7 +10,7 @@ the column's default of 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,8 +82,14 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read export files into the landing shape (file, line number, 19 text fields).
 
     Fields are read by position as text (no inference, no header matching).
-    Line numbers count the header as line 1; they follow the order of rows
-    within each file, which Spark's reader preserves per file split.
+    Line numbers count the header as line 1 and follow the order of lines in
+    each file.
+
+    A large file is read as several splits in parallel. The rows of a split
+    keep file order and get consecutive ids within their task, so a line's
+    number is the count of lines in the file's earlier splits plus its place
+    in its own split. Only the per-split counts (one row per split) are
+    prefix-summed, so a file is never gathered into one task.
     """
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in EXPORT_FIELDS])
     raw = (
@@ -92,15 +98,25 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("landed_at"))
-        .withColumn("_order", F.monotonically_increasing_id())
+        .select(
+            "*",
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_order"),
+        )
     )
-    from pyspark.sql import Window
-
-    per_file = Window.partitionBy("source_file").orderBy("_order")
-    return raw.select(
+    splits = raw.groupBy("source_file", "_split").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_order").alias("_first")
+    )
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "source_file", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = raw.join(offsets, ["source_file", "_split"])
+    return numbered.select(
         "source_file",
-        (F.row_number().over(per_file) + 1).cast("bigint").alias("line_no"),
+        (F.col("_before") + (F.col("_order") - F.col("_first")) + 2).cast("bigint").alias("line_no"),
         "landed_at",
         *EXPORT_FIELDS,
     )
