@@ -15,7 +15,7 @@ from torquebook.operators import analytics, audits, competition, dashboards, dim
 from torquebook.plans import ingest as ingest_job
 from torquebook.plans import warehouse
 from torquebook.streaming import exports as streams
-from torquebook.session import fresh_dir
+from torquebook.session import fresh_dir, stage
 from torquebook.sources import exports
 from torquebook.sources.tables import read_landing, read_regions, read_sales, table_path
 
@@ -41,7 +41,9 @@ def validate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _judged_files(spark, tables_dir):
-    return quality.judge_files(read_landing(spark, tables_dir), _sales(spark, tables_dir))
+    """Verdicts of all landed lines, written once: each caller reads them more than once."""
+    staged = stage(quality.judge_lines(read_landing(spark, tables_dir)), "judged-lines")
+    return stage(quality.resolve_existing(staged, _sales(spark, tables_dir)), "verdicts")
 
 
 def merge_new_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
