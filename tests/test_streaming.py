@@ -44,3 +44,10 @@ def test_stream_resumes_and_matches_batch_load(spark, sf0001, tmp_path):
     assert sorted(current_kpis(store).collect()) == sorted(kpi_summary(batch.fact()).collect())
     monthly = {r.month_start: r.transactions for r in current_monthly_trends(store).collect()}
     assert sum(monthly.values()) == batch.fact().count() - spark.read.parquet(base).count()
+
+    # Buffer partitions below the low-water epoch hold only lines of loaded files.
+    low = ExportStreamLoader(store)._low_epoch()
+    if low is not None:
+        below = spark.read.parquet(store.path("stream_buffer")).where(F.col("epoch") < low)
+        unloaded = below.join(store.load_log().select("source_file"), "source_file", "left_anti")
+        assert unloaded.count() == 0

@@ -42,23 +42,54 @@ class ExportStreamLoader:
         self.states: list[Callable[[SalesStore], None]] = list(states)
 
     def _buffer(self) -> DataFrame | None:
+        """Buffered lines from the oldest epoch that still holds a line of an unloaded file."""
         try:
-            return self.store.spark.read.schema(LANDING_SCHEMA).parquet(self.store.path("stream_buffer"))
+            buffered = self.store.spark.read.schema(LANDING_SCHEMA).parquet(self.store.path("stream_buffer"))
         except AnalysisException:
             return None
+        low = self._low_epoch()
+        return buffered if low is None else buffered.where(F.col("epoch") >= low)
+
+    def _low_epoch(self) -> int | None:
+        try:
+            row = self.store.spark.read.parquet(self.store.path("stream_buffer_low")).first()
+        except AnalysisException:
+            return None
+        return None if row is None else int(row[0])
+
+    def _advance_low_epoch(self, buffered: DataFrame, epoch_id: int | None) -> None:
+        """Record the oldest epoch with a line of a file not yet loaded.
+
+        Older buffer partitions hold only lines of loaded files, and a
+        loaded file is never loaded again, so later reads prune them. Losing
+        this marker only makes reads scan more; it never drops a line.
+        """
+        pending = (
+            buffered.select("source_file", "epoch")
+            .join(self.store.load_log().select("source_file"), "source_file", "left_anti")
+            .agg(F.min("epoch"))
+            .first()[0]
+        )
+        if pending is None:
+            if epoch_id is None:
+                return
+            pending = epoch_id + 1
+        self.store.spark.createDataFrame([(int(pending),)], "epoch long").write.mode("overwrite").parquet(
+            self.store.path("stream_buffer_low")
+        )
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         batch.select(*LANDING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             self.store.path(f"stream_buffer/epoch={epoch_id}")
         )
-        self._load_ready(final=False)
+        self._load_ready(final=False, epoch_id=epoch_id)
 
     def flush(self) -> None:
         """Load every buffered file that is not loaded yet (end of stream)."""
         self._load_ready(final=True)
         refresh_date_dimension(self.store)
 
-    def _load_ready(self, final: bool) -> None:
+    def _load_ready(self, final: bool, epoch_id: int | None = None) -> None:
         buffered = self._buffer()
         if buffered is not None:
             files = buffered.groupBy("source_file").agg(
@@ -77,6 +108,7 @@ class ExportStreamLoader:
             if files.limit(1).count() > 0:
                 batches = self.store.committed_batches()
                 load_batch(buffered, self.store, files, (max(batches) + 1) if batches else 1, self.limits)
+            self._advance_low_epoch(buffered, epoch_id)
         for update in self.states:
             update(self.store)
 
