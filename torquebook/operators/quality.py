@@ -126,10 +126,16 @@ def resolve_existing(judged: DataFrame, existing_ids: DataFrame, broadcast_new_i
     if broadcast_new_ids:
         batch_ids = F.broadcast(batch_ids.distinct())
     hits = ids.join(batch_ids, "transaction_id", "left_semi").distinct().withColumn("_known", F.lit(True))
-    flagged = judged.join(hits, "transaction_id", "left")
+    # Only valid lines take part in the id joins; rejected lines (however many
+    # copies of one line a file holds) skip both shuffles and rejoin by union.
+    flagged = judged.where(valid).join(hits, "transaction_id", "left")
     fresh = valid & F.col("_known").isNull()
     winners = flagged.where(fresh).groupBy("transaction_id").agg(F.min(file_key).alias("_first_file"))
-    resolved = flagged.join(winners, "transaction_id", "left")
+    resolved = flagged.join(winners, "transaction_id", "left").unionByName(
+        judged.where(~valid | valid.isNull())
+        .withColumn("_known", F.lit(None).cast("boolean"))
+        .withColumn("_first_file", F.lit(None).cast(winners.schema["_first_file"].dataType))
+    )
     accepted = F.coalesce(fresh & (file_key == F.col("_first_file")), F.lit(False))
     return (
         resolved.withColumn("accepted", accepted)
