@@ -69,3 +69,15 @@ def test_model_range_value(sales):
     assert got["B2"]["avg_range_miles"] == 0.0
     total = sum(Decimal(r[9]) for r in EIGHT_SALES)
     assert sum(Decimal(str(r["avg_price_usd"])) * r["units"] for r in got.values()) == total
+
+
+def test_charging_mix_trend(sales):
+    got = {(r["region"], r["sale_year"], r["charging_type"]): r for r in competition.charging_mix_trend(sales).collect()}
+    # Battery-electric sales only: California 2022 has DC Fast and Both once each.
+    assert got[("California", 2022, "DC Fast")]["share"] == 0.5
+    assert got[("California", 2022, "Both")]["bev_sales"] == 1
+    assert got[("California", 2024, "DC Fast")]["share"] == 0.5
+    assert got[("Utah", 2024, "Both")]["share"] == 1.0
+    # Hybrids never appear.
+    assert not any(k[2] == "N/A" for k in got)
+    assert sum(r["bev_sales"] for r in got.values()) == sum(1 for r in EIGHT_SALES if r[8] == "BEV")

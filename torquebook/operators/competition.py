@@ -95,3 +95,25 @@ def model_range_value(sales: DataFrame) -> DataFrame:
         _ratio("range_sum", "units").alias("avg_range_miles"),
         _ratio("price_sum", "range_sum").alias("price_per_range_mile"),
     )
+
+
+def charging_mix_trend(sales: DataFrame) -> DataFrame:
+    """Charging type mix of battery-electric sales per state and calendar year of sale.
+
+    ``share`` is the charging type's fraction of the state's battery-electric
+    sales that year. It shows where buyers rely on fast charging, as a guide
+    for where to place chargers.
+    """
+    g = (
+        sales.where(F.col("vehicle_type") == "BEV")
+        .groupBy("region", F.year("sale_date").alias("sale_year"), "charging_type")
+        .agg(F.count(F.lit(1)).alias("bev_sales"))
+    )
+    state_year = Window.partitionBy("region", "sale_year")
+    return g.select(
+        "region",
+        "sale_year",
+        "charging_type",
+        "bev_sales",
+        _ratio("bev_sales", F.sum("bev_sales").over(state_year)).alias("share"),
+    )

@@ -172,6 +172,10 @@ def model_range_value(spark, tables_dir):
     return competition.model_range_value(_sales(spark, tables_dir))
 
 
+def charging_mix_trend(spark, tables_dir):
+    return competition.charging_mix_trend(_sales(spark, tables_dir))
+
+
 def segment_yearly_behavior(spark, tables_dir):
     return reports.segment_yearly_behavior(_sales(spark, tables_dir))
 
