@@ -69,6 +69,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, ends - ends[0]
 
 
+def running_sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(total, down)`` such that ``(total[b] - total[a]) * down[a]`` hashes the bytes ``a .. b - 1``."""
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[raw] * _cached_powers(BYTE_BASE, len(raw)), out=total[1:])
+    return total, _cached_powers(pow(BYTE_BASE, -1, 1 << 64), len(raw) + 1)
+
+
 class Words(NamedTuple):
     """All words of a column: 64-bit hash, byte range, and where each row's words begin."""
 
@@ -93,11 +100,7 @@ def words(raw: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
     last[:-1] &= ~inside[1:]
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    # Horner-like segment sums: sum(code * base**i) over a word, shifted back to exponent 0.
-    up = _cached_powers(BYTE_BASE, n)
-    down = _cached_powers(pow(BYTE_BASE, -1, 1 << 64), n)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(BYTE_CODES[_LOWER[raw] if lower else raw] * up, out=total[1:])
+    total, down = running_sums(_LOWER[raw] if lower else raw)
     hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
