@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from torquebook.llm.mixing import mixture
 from torquebook.llm.sharding import shard_documents
 from torquebook.llm.shingle_join import similar_documents
+from torquebook.llm.text_quality import score_quality
 from torquebook.llm.token_counts import count_tokens
+from torquebook.llm.toxicity import REJECT_AT, learn_toxicity, score_toxicity
 from torquebook.sources.tables import table_path
 
 
@@ -47,3 +49,29 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return similar_documents(_table(spark, tables_dir, "documents"), 4, Fraction(85, 100))
+
+
+HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones.
+
+    ``held_out`` marks the documents whose labels were not used, so that the
+    scores can be judged on them.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(f"not {HELD_OUT}")
+    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= REJECT_AT).cast("int").alias("predicted"),
+    )
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled as good."""
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1")
+    return score_quality(_table(spark, tables_dir, "documents"), trusted)

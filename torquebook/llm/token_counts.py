@@ -1,7 +1,7 @@
 """Count tokenizer tokens per document without keeping the tokens.
 
-Texts are cut where no token can cross: before a single space between two
-characters that are not white space. Equal pieces, mostly single words, are
+Texts are cut where no token can cross, such as before a single space between
+two words. Equal pieces, mostly single words, are
 then encoded once per task instead of at each occurrence, in batches of about
 equal bytes. Long documents need no special treatment, since they consist of
 many small pieces too.
@@ -21,24 +21,39 @@ BATCH_BYTES = 1 << 20
 KNOWN_PIECES = 1 << 21
 
 
+def _set(characters: str) -> np.ndarray:
+    out = np.zeros(256, bool)
+    out[list(characters.encode())] = True
+    return out
+
+
+LETTER = _set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+STOP = _set(".,;:!?")
+SOLID = np.arange(256) > 0x20
+SOLID[0x7F:] = False
+
+
 def piece_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions where a new piece starts: every row's start and every safe boundary.
 
-    White space outside ASCII is excluded by its UTF-8 bytes: no character that
-    starts with byte C2, E1, E2 or E3 may follow the space, and one before it
-    must be ASCII or Latin-1 (lead byte C3).
+    Safe are: before a single space between solid characters, around a single
+    line feed between them, and between an ASCII letter and a stop. A solid
+    character is printable ASCII or, told by its UTF-8 bytes, a letter that
+    cannot be Unicode white space: bytes C2, E1, E2 and E3 start such spaces,
+    and before the boundary only Latin-1 letters (lead byte C3) count.
     """
-    if len(raw) < 3:
-        return np.unique(offsets[:-1][offsets[:-1] < len(raw)])
-    before, after = raw[1:-1], raw[2:]
-    space = np.flatnonzero(before == 0x20) + 1
-    prev, prev2, following = raw[space - 1], raw[np.maximum(space - 2, 0)], after[space - 1]
-    left = ((prev > 0x20) & (prev < 0x7F)) | ((prev >= 0x80) & (prev2 == 0xC3))
-    right = ((following > 0x20) & (following < 0x7F)) | ((following >= 0xC3) & ~np.isin(following, (0xE1, 0xE2, 0xE3)))
-    cuts = space[left & right]
     starts = np.zeros(len(raw) + 1, bool)
-    starts[cuts] = True
-    starts[offsets[:-1]] = True
+    if len(raw) > 2:
+        solid_left = SOLID[raw]
+        solid_left[1:] |= (raw[1:] >= 0x80) & (raw[:-1] == 0xC3)
+        solid_right = SOLID[raw] | ((raw >= 0xC3) & ~np.isin(raw, (0xE1, 0xE2, 0xE3)))
+        alone = solid_left[:-2] & solid_right[2:]
+        line = np.flatnonzero(alone & (raw[1:-1] == 0x0A)) + 1
+        starts[np.flatnonzero(alone & (raw[1:-1] == 0x20)) + 1] = True
+        starts[line] = starts[line + 1] = True
+        starts[1:-1] |= LETTER[raw[:-1]] & STOP[raw[1:]]
+    # White space next to the edge of a row belongs to that row alone.
+    starts[offsets] = True
     return np.flatnonzero(starts[:-1])
 
 
@@ -63,7 +78,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
 
         tokenizer = Tokenizer.from_str(definition.value)
         known, lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", 4 * BATCH_BYTES):
             raw, offsets = text_bytes(batch.column("text"))
             starts = piece_starts(raw, offsets)
             ends = np.append(starts[1:], len(raw)) if len(starts) else starts
@@ -74,20 +89,20 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
             new = np.ones(len(pieces), bool)
             new[at < len(known)] = known[at[at < len(known)]] != pieces[at < len(known)]
             if new.any():
+                data = raw.tobytes()
                 size = (ends - starts)[first[new]]
-                texts = [raw[a : a + n].tobytes().decode("utf-8", "replace") for a, n in zip(starts[first[new]], size, strict=True)]
+                begin = starts[first[new]]
+                texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(begin.tolist(), (begin + size).tolist(), strict=True)]
                 counts: list[int] = []
                 group = np.cumsum(size) // BATCH_BYTES
                 cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     counts += [len(x) for x in tokenizer.encode_batch_fast(texts[a:b], add_special_tokens=False)]
-                if len(known) > KNOWN_PIECES:
-                    # Start over with this batch's pieces, so that memory stays bounded.
+                if len(known) > KNOWN_PIECES:  # go on with this batch's pieces only, so that memory stays bounded
                     keep = np.isin(known, pieces)
                     known, lengths = known[keep], lengths[keep]
-                known, lengths = np.concatenate([known, pieces[new]]), np.concatenate([lengths, counts])
-                order = np.argsort(known)
-                known, lengths = known[order], lengths[order]
+                    at = np.searchsorted(known, pieces)
+                known, lengths = np.insert(known, at[new], pieces[new]), np.insert(lengths, at[new], counts)
             each = lengths[np.searchsorted(known, pieces)][place]
             sums = np.concatenate([[0], np.cumsum(each)])
             n_tokens = np.diff(sums[np.searchsorted(starts, offsets)])
