@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from torquebook.llm.decontamination import find_leaks
+from torquebook.llm.licenses import find_licenses
 from torquebook.llm.mixing import mixture
 from torquebook.llm.sharding import shard_documents
 from torquebook.llm.shingle_join import similar_documents
@@ -75,3 +77,13 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled as good."""
     trusted = _table(spark, tables_dir, "labels").where("quality = 1")
     return score_quality(_table(spark, tables_dir, "documents"), trusted)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named in every document."""
+    return find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that each document holds."""
+    return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
