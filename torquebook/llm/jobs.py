@@ -16,6 +16,7 @@ from torquebook.llm.shingle_join import similar_documents
 from torquebook.llm.text_quality import score_quality
 from torquebook.llm.token_counts import count_tokens
 from torquebook.llm.toxicity import REJECT_AT, learn_toxicity, score_toxicity
+from torquebook.llm.vector_dedup import similar_vectors
 from torquebook.sources.tables import table_path
 
 
@@ -87,3 +88,8 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that each document holds."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of the embeddings of each label."""
+    return similar_vectors(_table(spark, tables_dir, "embeddings"))
