@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from torquebook.llm.decontamination import find_leaks
 from torquebook.llm.licenses import find_licenses
 from torquebook.llm.mixing import mixture
+from torquebook.llm.repeated_text import remove_repeats
 from torquebook.llm.sharding import shard_documents
 from torquebook.llm.shingle_join import similar_documents
 from torquebook.llm.text_quality import score_quality
@@ -93,3 +94,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the embeddings of each label."""
     return similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that repeat earlier text."""
+    cut = remove_repeats(_table(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
