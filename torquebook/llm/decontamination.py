@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from torquebook.llm.words import Words, by_bytes, grams, text_bytes, words
@@ -101,35 +101,50 @@ def _leaks(texts: pa.Array, items: Items, min_words: int, coverage: float) -> It
                 yield int(row[a]), int(item[a]), float(share)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 5, coverage: float = 0.8) -> DataFrame:
-    """``doc_id, item_ids, coverage, contaminated`` for every document.
+def leaked_items(benchmark: DataFrame, text: Column | str, min_words: int = 5, coverage: float = 0.8) -> Column:
+    """Items of ``benchmark (item_id, text)`` that a text column covers at least to the share ``coverage``.
 
-    ``item_ids`` lists the items of ``benchmark (item_id, text)`` of whose words
-    the document covers at least the share ``coverage``, ascending; the column
-    ``coverage`` is the largest such share, 0 without any. Letters A-Z count as
-    lower case. Null texts, items shorter than ``min_words`` and items without
-    an id match nothing. Rows may repeat, and each gets its own result.
+    The column is an array of ``item_id`` and ``coverage``, empty without any.
+    Letters A-Z count as lower case. Null texts, items shorter than
+    ``min_words`` and items without an id match nothing.
     """
-    spark = docs.sparkSession
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    items = benchmark.where("item_id is not null and text is not null")
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     total = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_BYTES))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.array().cast("array<long>").alias("item_ids"), F.lit(0.0).alias("coverage"))
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id").toArrow()
-        index = index_items(part.column("item_id").to_numpy(), part.column("text").combine_chunks(), min_words)
-        sent = spark.sparkContext.broadcast(index)
-
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch in by_bytes(batches, "text"):
-                ids, best = batch.column("item_ids").to_pylist(), batch.column("coverage").to_numpy().copy()
+
+    def search(block: int) -> Column:
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
+        ids = part.column("item_id").to_numpy()
+        sent = items.sparkSession.sparkContext.broadcast(index_items(ids, part.column("text").combine_chunks(), min_words))
+
+        @F.arrow_udf("array<struct<item_id: long, coverage: double>>")
+        def leaks(texts: pa.Array) -> pa.Array:
+            out: list[list[dict]] = []
+            for batch in by_bytes(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+                found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
                 for row, item, share in _leaks(batch.column("text"), sent.value, min_words, coverage):
-                    ids[row] = [*ids[row], int(sent.value.ids[item])]
-                    best[row] = max(best[row], share)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("text"), pa.array(ids, pa.list_(pa.int64())), pa.array(best)],
-                    ["doc_id", "text", "item_ids", "coverage"],
-                )
-
-        found = found.mapInArrow(run, "doc_id long, text string, item_ids array<long>, coverage double")
-    return found.select("doc_id", F.array_sort(F.array_distinct("item_ids")).alias("item_ids"), "coverage", (F.size("item_ids") > 0).alias("contaminated"))
+                    found[row].append({"item_id": int(sent.value.ids[item]), "coverage": share})
+                out += found
+            return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())])))
+
+        return leaks(text)
+
+    return F.concat(*[search(block) for block in range(blocks)])
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 5, coverage: float = 0.8) -> DataFrame:
+    """``doc_id, item_ids, coverage, contaminated`` for every document.
+
+    ``item_ids`` lists the benchmark items that the document holds, ascending;
+    ``coverage`` is the largest covered share of one, 0 without any. See
+    ``leaked_items`` for what counts. Rows may repeat, and each gets its own
+    result.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), leaked_items(benchmark, "text", min_words, coverage).alias("leaks"))
+    return rows.select(
+        "doc_id",
+        F.array_sort(F.array_distinct("leaks.item_id")).alias("item_ids"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        (F.size("leaks") > 0).alias("contaminated"),
+    )

@@ -16,7 +16,7 @@ from torquebook.llm.sharding import shard_documents
 from torquebook.llm.shingle_join import similar_documents
 from torquebook.llm.text_quality import score_quality
 from torquebook.llm.token_counts import count_tokens
-from torquebook.llm.toxicity import REJECT_AT, learn_toxicity, score_toxicity
+from torquebook.llm.toxicity import REJECT_AT, ToxicityModel, learn_toxicity, toxicity
 from torquebook.llm.vector_dedup import similar_vectors
 from torquebook.sources.tables import table_path
 
@@ -58,21 +58,18 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
 
 
-def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from two thirds of the labelled ones.
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> ToxicityModel:
+    """A model of the labelled documents, without the third that is held out to judge it."""
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(f"not {HELD_OUT}")
+    return learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
 
-    ``held_out`` marks the documents whose labels were not used, so that the
-    scores can be judged on them.
-    """
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; ``held_out`` marks those whose labels were not used."""
     docs = _table(spark, tables_dir, "documents")
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(f"not {HELD_OUT}")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_toxicity(docs, model).select(
-        "doc_id",
-        F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"),
-        "score",
-        (F.col("score") >= REJECT_AT).cast("int").alias("predicted"),
-    )
+    model = toxicity_model(spark, docs, tables_dir)
+    scored = docs.select("doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), toxicity(model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= REJECT_AT).cast("int"))
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

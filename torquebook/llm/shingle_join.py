@@ -311,3 +311,18 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: Fraction = Frac
     links = _exact_links(docs, near, size, threshold)
     reached = components(links.unionByName(same)).withColumnRenamed("id", "doc_id")
     return described.select("doc_id", "n_shingles").join(reached, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def drop_similar(docs: DataFrame, size: int = 5, threshold: Fraction = Fraction(8, 10)) -> DataFrame:
+    """``docs`` with one document of each group of ``similar_documents``: that with the smallest ``doc_id``.
+
+    All columns are kept. Of rows that share a ``doc_id`` one stays; rows with a
+    null ``doc_id`` all stay.
+    """
+    groups = stage(similar_documents(docs, size, threshold).select("doc_id", "component_id"), "similar")
+    left = docs.join(stage(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
+    repeated = stage(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return left.select(docs.columns)
+    one = left.join(repeated, "doc_id").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one.select(docs.columns))
