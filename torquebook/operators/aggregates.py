@@ -21,7 +21,7 @@ def _components() -> dict[str, Column]:
         "net_revenue": F.sum("net_price_usd"),
         "credits": F.sum("federal_tax_credit"),
         "dealer": F.sum("dealer_revenue_usd"),
-        "sat_sum": F.sum("satisfaction_score"),
+        "sat_sum": F.sum(F.col("satisfaction_score").cast("decimal(11,1)")),
         "sat_n": F.count("satisfaction_score"),
         "sat_min": F.min("satisfaction_score"),
         "sat_max": F.max("satisfaction_score"),

@@ -49,12 +49,13 @@ def satisfaction_correlation(sales: DataFrame) -> DataFrame:
     """
     rated = sales.where(F.col("satisfaction_score").isNotNull())
     y = F.col("satisfaction_score")
+    wide = y.cast("decimal(11,1)")  # a sum of decimal(3,1) ends below 10^12
     xs = {
         "price": F.col("sale_price_usd"),
         "incentive": F.col("incentive_applied").cast("int").cast("decimal(1,0)"),
         "dc_fast": F.when(F.col("charging_type") == "DC Fast", 1).otherwise(0).cast("decimal(1,0)"),
     }
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(wide).alias("sy"), F.sum(y * y).alias("syy")]
     for k, x in xs.items():
         aggs += [F.sum(x).alias(f"sx_{k}"), F.sum(x * x).alias(f"sxx_{k}"), F.sum(x * y).alias(f"sxy_{k}")]
     g = rated.groupBy("vehicle_type").agg(*aggs)

@@ -42,7 +42,7 @@ def brand_concentration(sales: DataFrame) -> DataFrame:
     return g.select(
         "region",
         "sale_year",
-        F.col("units").alias("transactions"),
+        F.col("units").cast("bigint").alias("transactions"),
         "brands",
         _ratio(as_decimal("leader_units", 38), units).alias("leader_share"),
         _ratio(F.col("sq") * F.lit(10000), units.cast("double") * units.cast("double")).alias("hhi"),

@@ -39,10 +39,14 @@ def region_lookup(regions: DataFrame, attributes=("state_code", "timezone", "cen
 def join_regions(left: DataFrame, regions: DataFrame, attributes, on: str = "region") -> DataFrame:
     """Left join of ``left`` to the region attributes by exact name.
 
-    Rows whose name is not listed keep NULL attributes.
+    Rows whose name is not listed keep NULL attributes. A repeated name raises
+    ``ValueError`` at once.
     """
     lookup = region_lookup(regions, attributes)
-    if regions.count() <= REGION_BROADCAST_MAX_ROWS:
+    size = regions.groupBy("region_name").count().agg(F.sum("count").alias("rows"), F.max("count").alias("copies")).first()
+    if (size["copies"] or 0) > 1:  # the plan's own guard is skipped when no attribute is read
+        raise ValueError(REPEATED_NAME_ERROR)
+    if (size["rows"] or 0) <= REGION_BROADCAST_MAX_ROWS:
         lookup = F.broadcast(lookup)
     joined = left.join(lookup, left[on] == lookup["region_name"], "left")
     return joined.drop("region_name") if on != "region_name" else joined

@@ -66,7 +66,9 @@ class SalesStore:
             reader = reader.schema(schema)
         try:
             return reader.parquet(self.path(part))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def load_log(self) -> DataFrame:

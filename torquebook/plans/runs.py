@@ -370,7 +370,7 @@ def dashboard_refresh(spark, tables_dir):
 def _stream_store(spark, tables_dir, purpose, states=()):
     store = ingest_job.SalesStore(spark, fresh_dir(spark, purpose), table_path(tables_dir, "ev_sales"))
     loader = streams.ExportStreamLoader(store, states=states)
-    streams.run_export_stream(tables_dir, store, loader, file_pattern="sales_csv_landing.parquet")
+    streams.run_export_stream(table_path(tables_dir, "sales_csv_landing"), store, loader)
     return store
 
 

@@ -2,7 +2,8 @@
 
 An export file has one header line and 19 fields per line in the fact's
 column order.  Fields are read as text and typed by position with strict
-patterns: a value that does not match becomes NULL and its column name is
+patterns (``\\z`` is the very end, where ``$`` would allow a line feed):
+a value that does not match becomes NULL and its column name is
 recorded in ``parse_errors``, so validation can tell bad text from an
 empty field.  Empty text is NULL, except an empty tax credit, which takes
 the column's default of 0.
@@ -16,9 +17,9 @@ from pyspark.sql import types as T
 
 from torquebook.schema import EXPORT_FIELDS, FACT_SCHEMA
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TRUE_TEXT = ("1", "true")
 FALSE_TEXT = ("0", "false")
 
@@ -29,7 +30,7 @@ def _typed(name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         if name != "quarter":
             return raw
-        value = F.when(raw.rlike(r"^Q[1-4]$"), raw).when(raw.rlike(r"^[1-4]$"), F.concat(F.lit("Q"), raw))
+        value = F.when(raw.rlike(r"^Q[1-4]\z"), raw).when(raw.rlike(r"^[1-4]\z"), F.concat(F.lit("Q"), raw))
     elif isinstance(dtype, T.DateType):
         value = F.when(raw.rlike(DATE_TEXT), F.try_to_date(raw, "yyyy-MM-dd"))
     elif isinstance(dtype, T.IntegerType):

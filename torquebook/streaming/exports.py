@@ -15,8 +15,10 @@ Export lines are read as a stream.  Each micro-batch is handled by
    committed load batch they have not seen, so they survive a stop between
    the load commit and their own update.
 
-No line is dropped for lateness: a late line only delays its file.  When the
-stream ends, ``flush`` loads whatever files remain.
+A backlog (``available_now``) is only buffered while it is read and then loaded
+by ``flush``, so the order in which lines arrive does not matter.  A stream that
+runs on decides by arrival times.  Should a line still arrive after its file was
+loaded, the stream stops with an error and keeps the line in its buffer.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ class ExportStreamLoader:
         self.lateness_minutes = lateness_minutes
         self.limits = limits
         self.states: list[Callable[[SalesStore], None]] = list(states)
+        self.backlog = False
 
     def _buffer(self) -> DataFrame | None:
         """Buffered lines from the oldest epoch that still holds a line of an unloaded file."""
@@ -79,10 +82,25 @@ class ExportStreamLoader:
         )
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.select(*LANDING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            self.store.path(f"stream_buffer/epoch={epoch_id}")
-        )
-        self._load_ready(final=False, epoch_id=epoch_id)
+        path = self.store.path(f"stream_buffer/epoch={epoch_id}")
+        replayed = self._exists(path)
+        batch.select(*LANDING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+        if not replayed:  # a replayed epoch may hold lines that were loaded before the stop
+            late = self.store.spark.read.schema(LANDING_SCHEMA).parquet(path).join(self.store.load_log(), "source_file", "left_semi")
+            row = late.select("source_file").first()
+            if row is not None:
+                raise RuntimeError(f"lines of {row[0]} arrived after the file was loaded; they are kept in {path}")
+        if not self.backlog:
+            self._load_ready(final=False, epoch_id=epoch_id)
+
+    def _exists(self, path: str) -> bool:
+        try:
+            self.store.spark.read.schema(LANDING_SCHEMA).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
 
     def flush(self) -> None:
         """Load every buffered file that is not loaded yet (end of stream)."""
@@ -114,16 +132,17 @@ class ExportStreamLoader:
 
 
 def run_export_stream(
-    landing_dir: str,
+    landing: str,
     store: SalesStore,
     loader: ExportStreamLoader | None = None,
     file_pattern: str = "*.parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start (or resume) the stream over landed export-line files in ``landing_dir``.
+    """Start (or resume) the stream over landed export-line files in ``landing``.
 
-    Files matching ``file_pattern`` are picked up as they appear.
+    ``landing`` is a folder or a single file; files matching ``file_pattern``
+    are picked up as they appear.
 
     The checkpoint lives in the store's folder, so a restarted stream resumes
     where it stopped.  With ``available_now`` the stream processes what has
@@ -131,10 +150,11 @@ def run_export_stream(
     """
     spark = store.spark
     loader = loader or ExportStreamLoader(store)
+    loader.backlog = available_now
     reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing_dir)
+    lines = reader.parquet(landing)
     writer = lines.writeStream.foreachBatch(loader.process).option(
         "checkpointLocation", store.path("stream_checkpoint")
     )
