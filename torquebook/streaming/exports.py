@@ -154,7 +154,8 @@ def run_export_stream(
     reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing)
+    # Spark takes a plain path for a folder; as a pattern it may be a single file too.
+    lines = reader.parquet(f"{landing[:-1]}[{landing[-1]}]")
     writer = lines.writeStream.foreachBatch(loader.process).option(
         "checkpointLocation", store.path("stream_checkpoint")
     )
