@@ -33,7 +33,7 @@ WINDOW = 100
 ANCHOR = 36  # leaves 65 places for the anchor, which six doublings and one step cover
 PLACE_BITS = 28  # place of a byte in a batch; the rest of a key is hash
 BUCKET_BYTES = 8 << 20
-FLUSH_RUNS = 2_000_000
+FLUSH_RUNS = 400_000
 
 Runs = dict[str, np.ndarray]
 KINDS = {"anchor": np.uint64, "content": np.uint64, "doc": np.int64, "start": np.int64, "length": np.int64}
@@ -110,7 +110,7 @@ def _repeated_runs(docs: DataFrame, buckets: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", 1 << 19):
             raw, offsets = text_bytes(batch.column("text"))
             parts.append(find_runs(raw, offsets, batch.column("doc_id").to_numpy()))
             held += len(parts[-1]["doc"])
