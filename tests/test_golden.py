@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import sales_frame
-from torquebook.operators import dashboards, dimensions, measures, reports
+from torquebook.operators import dashboards, dimensions, lifecycle, measures, reports
 from torquebook.sources.tables import default_regions
 
 
@@ -153,3 +153,40 @@ def test_results_do_not_depend_on_partitioning(sales):
     a = sorted(reports.brand_competition(sales).collect())
     b = sorted(reports.brand_competition(sales.repartition(5)).collect())
     assert a == b
+
+
+def _plain_sales(spark, rows):
+    """Made-up sales of one brand: (date, model, price)."""
+    return sales_frame(
+        spark,
+        [
+            (f"EV{k:08d}", day, int(day[:4]), "Q1", 1, "Texas", "A", model, "BEV", price, 300, "Both", "Fleet", False, "0", price, "4.0", "0.0500", "2500.00")
+            for k, (day, model, price) in enumerate(rows)
+        ],
+    )
+
+
+def test_prior_year_of_single_days_around_a_leap_day(spark):
+    days = ["2023-02-28", "2024-02-28", "2024-02-29", "2025-02-28"]
+    sales = _plain_sales(spark, [(day, "A1", f"{10 ** k}.00") for k, day in enumerate(days, 1)])
+    prior = {str(r.sale_date): r.prior_year_revenue for r in measures.prior_year_revenue(sales, ["sale_date"]).collect()}
+    assert prior == {"2023-02-28": None, "2024-02-28": 10, "2024-02-29": 10, "2025-02-28": 100}
+    months = {str(r.month_start): r.prior_year_revenue for r in measures.prior_year_revenue(sales).collect()}
+    assert months == {"2023-02-01": None, "2024-02-01": 10, "2025-02-01": 1100}
+
+
+def test_rolling_price_follows_any_selection(spark):
+    sales = _plain_sales(spark, [("2024-02-15", "A1", "100.00"), ("2024-02-16", "A1", "200.00"), ("2024-05-15", "A1", "600.00"), ("2024-12-01", "A1", "50.00")])
+    by_day = measures.rolling_3m_avg_price(sales, [], {"sale_date": F.col("sale_date") <= "2024-05-15"}).first()
+    assert by_day[0] == pytest.approx(400.0)
+    quarters = {r.sale_quarter: r.rolling_3m_avg_price for r in measures.rolling_3m_avg_price(sales, ["sale_quarter"]).collect()}
+    assert quarters == {1: 150.0, 2: 600.0, 4: 50.0}
+    assert measures.rolling_3m_avg_price(sales, ["sale_year"]).first()[1] == 50.0
+
+
+def test_revenue_change_adds_up(spark):
+    rows = [("2023-01-01", "kept", "100.00"), ("2023-01-02", "kept", "101.01"), ("2023-01-01", "gone", "7.00")]
+    rows += [("2024-01-01", "kept", "90.00"), ("2024-01-01", "new", "5.00")]
+    found = lifecycle.revenue_change_bridge(_plain_sales(spark, rows)).collect()
+    want = (Decimal("-113.01"), -100.51, -10.51, Decimal("5.00"), Decimal("-7.00"))
+    assert [tuple(r) for r in found] == [("A", 2024, *want)]

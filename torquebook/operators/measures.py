@@ -8,12 +8,11 @@ months.  The evaluator therefore applies the date and brand filters only
 after those totals are formed.
 
 Plan shape: the fact is filtered by the other slicers and reduced, in one
-partial aggregate, to daily totals per grouping key.  Every measure is then
-derived from that daily table (its size is bounded by days x key values, not
-by sales): the current cell sums it under the date filter, the prior year
-sums it with each day moved forward twelve months, the rolling window sums
-whole months moved forward zero to two months.  Joins between these small
-aggregates are on the grouping keys.
+partial aggregate, to daily totals per grouping key.  A calendar lists, for
+every time cell, the days it selects, the same days a year earlier and the
+days of its trailing window.  Joining the two on the day gives every measure
+in one more aggregate.  Both tables are bounded by days x key values, not by
+sales.  Measures of the selected days alone need no calendar.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from torquebook.functions.numeric import as_decimal, div, mean_of, rate, rational_round
@@ -49,6 +48,9 @@ MEASURES = (
     "revenue_potential_score",
 )
 
+# Measures that read days outside the selection.
+OTHER_DAYS = {"prior_year_revenue", "yoy_revenue_growth", "rolling_3m_avg_price", "revenue_potential_score"}
+
 
 def _date_attributes(df: DataFrame, date_col: str = "sale_date") -> DataFrame:
     d = F.col(date_col)
@@ -76,14 +78,49 @@ def _all(preds: Iterable[Column]) -> Column:
     return reduce(lambda a, b: a & b, preds) if preds else F.lit(True)
 
 
-def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    if not keys:
-        one = "_single_cell"
-        joined = left.withColumn(one, F.lit(0)).join(right.withColumn(one, F.lit(0)), one, how)
-        return joined.drop(one)
-    cond = _all(left[k].eqNullSafe(right[k]) for k in keys)
-    joined = left.join(right, cond, how)
-    return joined.select(*[left[c] for c in left.columns], *[right[c] for c in right.columns if c not in keys])
+def _whole_february(day: Column, days: Column) -> Column:
+    """``day`` is the last of a 28-day February that ``days`` holds completely."""
+    same_month = F.filter(days, lambda x: F.trunc(x, "month") == F.trunc(day, "month"))
+    return (F.month(day) == 2) & (F.last_day(day) == day) & (F.dayofmonth(day) == 28) & (F.size(same_month) == 28)
+
+
+def _year_before(days: Column) -> Column:
+    """The same dates one year earlier, each once; a whole February brings a whole February."""
+
+    def shifted(day: Column) -> Column:
+        before = F.add_months(day, -12)
+        return F.when(_whole_february(day, days), F.array(before, F.last_day(before))).otherwise(F.array(before))
+
+    return F.array_distinct(F.flatten(F.transform(days, shifted)))
+
+
+def _trailing_days(last: Column, months: int) -> Column:
+    """Days of the ``months`` months up to ``last``: calendar months if it ends one, else by day number."""
+    whole = F.trunc(F.add_months(last, 1 - months), "month")
+    return F.sequence(F.when(last == F.last_day(last), whole).otherwise(F.date_add(F.add_months(last, -months), 1)), last)
+
+
+def period_days(sales: DataFrame, keys: list[str], selected: Column | None = None, trailing_months: int = 3) -> DataFrame:
+    """Days that each time cell reads: ``(*keys, _role, _day)``.
+
+    A cell is a combination of the date attributes ``keys``. Its role ``now``
+    lists the selected days of the calendar years that ``sales`` span, sold on
+    or not; ``prior`` the same dates a year earlier; ``trailing`` the window
+    that ends with its last selected day.
+    """
+    years = sales.agg(F.trunc(F.min("sale_date"), "year").alias("a"), F.last_day(F.add_months(F.trunc(F.max("sale_date"), "year"), 11)).alias("b"))
+    calendar = _date_attributes(years.where("a is not null").select(F.explode(F.sequence("a", "b")).alias("sale_date")))
+    if selected is not None:
+        calendar = calendar.where(selected)
+    cells = calendar.withColumn("_date", F.col("sale_date")).groupBy(*keys).agg(F.collect_set("_date").alias("_days"))
+    days = F.col("_days")
+
+    def tagged(role: str, found: Column) -> Column:
+        return F.transform(found, lambda day: F.struct(F.lit(role).alias("_role"), day.alias("_day")))
+
+    trailing = _trailing_days(F.array_max(days), trailing_months)
+    roles = F.concat(tagged("now", days), tagged("prior", _year_before(days)), tagged("trailing", trailing))
+    return cells.where(F.size(days) > 0).select(*keys, F.inline(roles))
 
 
 def evaluate_measures(
@@ -124,50 +161,36 @@ def evaluate_measures(
 
     time_keys = [k for k in by if k in DATE_ATTRIBUTES]
     plain_keys = [k for k in by if k not in DATE_ATTRIBUTES]
-    df = df.where(_all(_predicate(k, v) for k, v in other_filters.items()))
-    brand_ok = _all(_predicate(k, v) for k, v in brand_filter.items()).alias("_brand_ok")
-
-    # Daily totals per grouping key: the only pass over the fact.
-    daily = df.groupBy(*plain_keys, "sale_date", brand_ok).agg(*metrics(*COMPONENTS))
+    share = bool({"brand_market_share", "all_brand_rows"} & set(names))
+    brand_ok = _all(_predicate(k, v) for k, v in brand_filter.items())
     date_ok = _all(_predicate(k, v) for k, v in date_filters.items())
-
-    def cells(days: DataFrame, keys: list[str], selected: Column, comps=COMPONENTS) -> DataFrame:
-        days = _date_attributes(days)
-        return days.where(selected).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in comps])
-
-    current = cells(daily, by, date_ok & F.col("_brand_ok"))
-    out = current
-
-    if {"brand_market_share", "all_brand_rows"} & set(names):
-        share_keys = [k for k in by if k != "brand"]
-        all_brands = cells(daily, share_keys, date_ok, comps=("n",)).withColumnRenamed("n", "_n_all_brands")
-        out = _join_keys(out, all_brands, share_keys)
-
-    if {"prior_year_revenue", "yoy_revenue_growth", "revenue_potential_score"} & set(names):
-        shifted = daily.withColumn("sale_date", F.add_months("sale_date", 12))
-        prior = cells(shifted, by, date_ok & F.col("_brand_ok"), comps=("revenue",)).withColumnRenamed(
-            "revenue", "_prior_revenue"
-        )
-        out = _join_keys(out, prior, by)
-
-    if "rolling_3m_avg_price" in names:
-        if time_keys != ["month_start"]:
-            raise ValueError("rolling_3m_avg_price needs month_start as the only time key of `by`")
-        monthly = (
-            daily.where(F.col("_brand_ok"))
-            .groupBy(*plain_keys, F.trunc("sale_date", "month").alias("_m"))
-            .agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
-        )
-        spread = monthly.select(
-            *plain_keys, "n", "revenue", F.explode(F.array(*[F.add_months("_m", i) for i in range(3)])).alias("sale_date")
-        )
-        rolling = (
-            _date_attributes(spread)
-            .where(date_ok)
-            .groupBy(*by)
-            .agg(F.sum("n").alias("_roll_n"), F.sum("revenue").alias("_roll_revenue"))
-        )
-        out = _join_keys(out, rolling, by)
+    df = df.where(_all(_predicate(k, v) for k, v in other_filters.items()))
+    if not share:
+        df = df.where(brand_ok)
+
+    if OTHER_DAYS & set(names):
+        daily = df.groupBy(*plain_keys, "sale_date", brand_ok.alias("_brand_ok")).agg(*metrics(*COMPONENTS))
+        days = period_days(sales, time_keys, date_ok).withColumnsRenamed({k: f"_cell_{k}" for k in time_keys})
+        daily = daily.withColumnRenamed("sale_date", "_sold").join(days, F.col("_sold") == F.col("_day"))
+        daily = daily.withColumnsRenamed({f"_cell_{k}": k for k in time_keys})
+    else:
+        daily = df.where(date_ok).groupBy(*by, brand_ok.alias("_brand_ok")).agg(*metrics(*COMPONENTS)).withColumn("_role", F.lit("now"))
+
+    def total(component: str, role: str, condition: Column) -> Column:
+        return F.sum(F.when((F.col("_role") == role) & condition, F.col(component)))
+
+    chosen = F.col("_brand_ok")
+    out = daily.groupBy(*by).agg(
+        *[total(c, "now", chosen).alias(c) for c in COMPONENTS],
+        total("n", "now", F.lit(True)).alias("_n_all_brands"),
+        total("revenue", "prior", chosen).alias("_prior_revenue"),
+        total("n", "trailing", chosen).alias("_roll_n"),
+        total("revenue", "trailing", chosen).alias("_roll_revenue"),
+    )
+    if share and "brand" in by:
+        cell = Window.partitionBy(*[k for k in by if k != "brand"])
+        out = out.withColumn("_n_all_brands", F.sum("_n_all_brands").over(cell))
+    out = out.where(F.col("n") > 0)
 
     return out.select(*by, *[_measure(name).alias(name) for name in names])
 
@@ -286,10 +309,44 @@ def prior_year_revenue(sales: DataFrame, by=("month_start",), filters=None) -> D
 
 
 def rolling_3m_avg_price(sales: DataFrame, by=("month_start",), filters=None) -> DataFrame:
-    """Mean price per sale over each month and the two calendar months before it."""
+    """Mean price per sale over the three months that end with each cell's last day."""
     return _single(sales, "rolling_3m_avg_price", by, filters)
 
 
+GRAINS = {
+    "day": ["sale_date"],
+    "month": ["month_start"],
+    "quarter": ["sale_year", "sale_quarter"],
+    "year": ["sale_year"],
+}
+
+
+def rolling_price_any_period(sales: DataFrame) -> DataFrame:
+    """Trailing three-month mean price of every day, month, quarter and year with sales.
+
+    Daily totals are formed once and joined with the days of all periods.
+    """
+    daily = sales.groupBy("sale_date").agg(*metrics("n", "revenue"))
+    periods = []
+    for grain, keys in GRAINS.items():
+        days = period_days(sales, keys).where("_role != 'prior'")
+        start = F.col(keys[0])
+        if grain in ("quarter", "year"):
+            month = F.col("sale_quarter") * 3 - 2 if grain == "quarter" else F.lit(1)
+            start = F.make_date("sale_year", month, F.lit(1))
+        periods.append(days.select(F.lit(grain).alias("grain"), start.alias("period_start"), "_role", "_day"))
+    joined = reduce(DataFrame.unionByName, periods).join(daily, F.col("_day") == F.col("sale_date"))
+
+    def window(component: str) -> Column:
+        return F.sum(F.when(F.col("_role") == "trailing", F.col(component)))
+
+    cells = joined.groupBy("grain", "period_start").agg(
+        F.count_if(F.col("_role") == "now").alias("days_sold"), window("n").alias("n"), window("revenue").alias("revenue")
+    )
+    price = mean_of("revenue", "n").cast("double").alias("rolling_3m_avg_price")
+    return cells.where("days_sold > 0").select("grain", "period_start", price)
+
+
 def revenue_potential_score(sales: DataFrame, by=("region", "sale_year"), filters=None) -> DataFrame:
     """(mean price / 10000) x (1 + revenue growth) x (1 + incentive rate), to 2 decimals."""
     return _single(sales, "revenue_potential_score", by, filters)

@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of tables.
 
 Each function takes a Spark session and the folder holding the Parquet tables
-(``ev_sales``, ``sales_csv_landing``, ``region_ref``) and returns the job's
+(``ev_sales``, ``sales_csv_landing``, ``sale_parties``, ``region_ref``) and returns the job's
 result as a DataFrame.  Jobs that write (loading, star schema, streams) write
 under a new folder inside the session's shared checkpoint folder.
 """
@@ -11,13 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torquebook.operators import analytics, audits, competition, dashboards, dimensions, measures, quality, reports, views
+from torquebook.operators import (
+    analytics,
+    audits,
+    buyers,
+    competition,
+    dashboards,
+    dimensions,
+    lifecycle,
+    measures,
+    quality,
+    reports,
+    views,
+)
 from torquebook.plans import ingest as ingest_job
 from torquebook.plans import warehouse
 from torquebook.streaming import exports as streams
 from torquebook.session import fresh_dir, stage
 from torquebook.sources import exports
-from torquebook.sources.tables import read_landing, read_regions, read_sales, table_path
+from torquebook.sources.tables import read_landing, read_parties, read_regions, read_sales, table_path
 
 
 def _sales(spark, tables_dir):
@@ -234,6 +246,10 @@ def rolling_3m_avg_price(spark, tables_dir):
     return measures.rolling_3m_avg_price(_sales(spark, tables_dir))
 
 
+def rolling_price_any_period(spark, tables_dir):
+    return measures.rolling_price_any_period(_sales(spark, tables_dir))
+
+
 def revenue_potential_score(spark, tables_dir):
     return measures.revenue_potential_score(_sales(spark, tables_dir))
 
@@ -332,6 +348,33 @@ def satisfaction_regression(spark, tables_dir):
     return analytics.satisfaction_regression(_sales(spark, tables_dir), spark)
 
 
+# Dealers, customers and models ------------------------------------------------
+
+
+def dealer_ranking(spark, tables_dir):
+    return buyers.dealer_ranking(_sales(spark, tables_dir), read_parties(spark, tables_dir))
+
+
+def repeat_purchases(spark, tables_dir):
+    return buyers.repeat_purchases(_sales(spark, tables_dir), read_parties(spark, tables_dir))
+
+
+def customer_cohorts(spark, tables_dir):
+    return buyers.customer_cohorts(_sales(spark, tables_dir), read_parties(spark, tables_dir))
+
+
+def model_lifecycle(spark, tables_dir):
+    return lifecycle.model_lifecycle(_sales(spark, tables_dir))
+
+
+def dealer_margin_quantiles(spark, tables_dir):
+    return lifecycle.dealer_margin_quantiles(_sales(spark, tables_dir))
+
+
+def revenue_change_bridge(spark, tables_dir):
+    return lifecycle.revenue_change_bridge(_sales(spark, tables_dir))
+
+
 # Publishing and streaming jobs -------------------------------------------------
 
 

@@ -43,6 +43,11 @@ def read_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(table_path(tables_dir, "sales_csv_landing"))
 
 
+def read_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dealer and customer of each sale, by transaction id."""
+    return spark.read.schema("transaction_id string, dealer_id bigint, customer_id bigint").parquet(table_path(tables_dir, "sale_parties"))
+
+
 def read_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(REGION_SCHEMA).parquet(table_path(tables_dir, "region_ref"))
 
