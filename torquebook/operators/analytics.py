@@ -6,12 +6,12 @@ exact moment sums) and finish on a handful of grouped rows.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from torquebook.functions.numeric import as_decimal, div
+from torquebook.functions.numeric import as_decimal
 from torquebook.schema import CHARGING_TYPES, CUSTOMER_SEGMENTS, VEHICLE_TYPES
 
 QUANTILES = (0.25, 0.50, 0.75, 0.90)
@@ -82,90 +82,72 @@ REGRESSION_TERMS = (
 )
 
 
-def _design(sales: DataFrame) -> tuple[DataFrame, list]:
-    keep = (
-        F.col("satisfaction_score").isNotNull()
-        & F.col("vehicle_type").isin(*VEHICLE_TYPES)
-        & F.col("charging_type").isin(*CHARGING_TYPES)
-        & F.col("customer_segment").isin(*CUSTOMER_SEGMENTS)
-    )
-
-    def flag(c, v):
-        return F.when(F.col(c) == v, 1).otherwise(0).cast("decimal(1,0)")
-
-    feats = [
-        F.lit(1).cast("decimal(1,0)"),
-        div(F.col("sale_price_usd"), F.lit(10000).cast("decimal(5,0)")).cast("decimal(16,6)"),
-        F.col("incentive_applied").cast("int").cast("decimal(1,0)"),
-        flag("vehicle_type", "PHEV"),
-        flag("vehicle_type", "HEV"),
-        flag("charging_type", "DC Fast"),
-        flag("charging_type", "Level 2"),
-        flag("charging_type", "N/A"),
-        flag("customer_segment", "Fleet"),
-        flag("customer_segment", "Commercial"),
-        flag("customer_segment", "Government"),
+def _terms(cell: Row) -> list[int | None]:
+    """Values of the terms for all sales of a cell; the price, which differs between them, is None."""
+    return [
+        1,
+        None,
+        int(cell.incentive),
+        *[int(cell.vehicle_type == v) for v in ("PHEV", "HEV")],
+        *[int(cell.charging_type == v) for v in ("DC Fast", "Level 2", "N/A")],
+        *[int(cell.customer_segment == v) for v in ("Fleet", "Commercial", "Government")],
     ]
-    rows = sales.where(keep).select(*[f.alias(f"x{i}") for i, f in enumerate(feats)], F.col("satisfaction_score").alias("y"))
-    return rows, feats
 
 
-def satisfaction_regression(sales: DataFrame, spark: SparkSession | None = None, tol: float = 1e-9) -> DataFrame:
+def satisfaction_regression(sales: DataFrame) -> DataFrame:
     """Ordinary least squares of rating on price, powertrain, charging, segment and incentive.
 
-    The normal equations X'X b = X'y are accumulated by one distributed
-    aggregate of exact decimal cross-product sums (11 x 11 plus 11 values);
-    only that fixed-size matrix reaches the driver, where it is solved.  A
-    coefficient that the data cannot identify (its term is absent or
-    collinear with others) is NULL.
+    All terms but the price are fixed within a combination of categories, so
+    five sums for each of at most 96 combinations hold all that the normal
+    equations need. They are solved with fractions: a coefficient is NULL
+    exactly when the data do not determine it (its term is absent or collinear
+    with others), however many rows there are. A missing incentive counts as none.
     """
-    spark = spark or sales.sparkSession
-    rows, _ = _design(sales)
-    k = len(REGRESSION_TERMS)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"m_{i}_{j}"))
-        aggs.append(F.sum(F.col(f"x{i}") * F.col("y")).alias(f"v_{i}"))
-    moments = rows.agg(*aggs).first()
-    used = int(moments["rows"])
-    coef = [None] * k
-    if used:
-        xtx = np.zeros((k, k))
-        xty = np.zeros(k)
-        for i in range(k):
-            for j in range(i, k):
-                xtx[i, j] = xtx[j, i] = float(moments[f"m_{i}_{j}"] or 0)
-            xty[i] = float(moments[f"v_{i}"] or 0)
-        coef = _identifiable_solution(xtx, xty, tol)
-    schema = T.StructType(
-        [
-            T.StructField("term", T.StringType(), False),
-            T.StructField("coefficient", T.DoubleType(), True),
-            T.StructField("rows_used", T.LongType(), False),
-        ]
+    rated = sales.where(
+        F.col("satisfaction_score").isNotNull()
+        & F.col("vehicle_type").isin(*VEHICLE_TYPES)
+        & F.col("charging_type").isin(*CHARGING_TYPES)
+        & F.col("customer_segment").isin(*CUSTOMER_SEGMENTS)
     )
-    return spark.createDataFrame([(t, c, used) for t, c in zip(REGRESSION_TERMS, coef)], schema)
-
-
-def _identifiable_solution(xtx: np.ndarray, xty: np.ndarray, tol: float) -> list:
-    """Least-squares coefficients; NULL for those not unique.
-
-    Coefficient j is unique exactly when the unit vector e_j lies in the row
-    space of X'X, i.e. every null-space vector has a zero j-th entry.  The
-    matrix is scaled to unit diagonal first so the rank decision does not
-    depend on the units of price.
-    """
-    d = np.sqrt(np.where(np.diag(xtx) > 0, np.diag(xtx), 1.0))
-    scaled = xtx / np.outer(d, d)
-    u, s, vt = np.linalg.svd(scaled)
-    rank = int((s > tol * max(s[0], 1e-300)).sum())
-    null_space = vt[rank:]
-    beta_scaled = np.linalg.pinv(scaled, rcond=tol) @ (xty / d)
-    beta = beta_scaled / d
-    out = []
-    for j in range(len(beta)):
-        zero_diag = xtx[j, j] == 0
-        free = null_space.shape[0] > 0 and np.abs(null_space[:, j]).max() > 1e-6
-        out.append(None if zero_diag or free else float(beta[j]))
-    return out
+    price, rating = F.col("sale_price_usd"), F.col("satisfaction_score")
+    incentive = F.coalesce("incentive_applied", F.lit(False)).alias("incentive")
+    cells = rated.groupBy(incentive, "vehicle_type", "charging_type", "customer_segment").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(price).alias("p"),
+        F.sum(price * price).alias("pp"),
+        F.sum(price * rating).alias("py"),
+        F.sum(rating.cast("decimal(11,1)")).alias("y"),
+    )
+    size = len(REGRESSION_TERMS)
+    equations = [[Fraction(0)] * (size + 1) for _ in range(size)]
+    used = 0
+    for cell in cells.collect():
+        used += cell.n
+        p, pp, py = Fraction(cell.p) / 10**4, Fraction(cell.pp) / 10**8, Fraction(cell.py) / 10**4
+        x = _terms(cell)
+        for i, a in enumerate(x):
+            for j, b in enumerate(x):
+                equations[i][j] += pp if a is b is None else p * (b if a is None else a) if None in (a, b) else cell.n * a * b
+            equations[i][size] += py if a is None else a * Fraction(cell.y)
+    rows = [(term, value, used) for term, value in zip(REGRESSION_TERMS, _determined(equations), strict=True)]
+    return sales.sparkSession.createDataFrame(rows, "term string not null, coefficient double, rows_used bigint not null")
+
+
+def _determined(equations: list[list[Fraction]]) -> list[float | None]:
+    """Solve consistent linear equations exactly; None for unknowns that they leave open."""
+    size = len(equations)
+    pivots: dict[int, list[Fraction]] = {}
+    left = [list(row) for row in equations]
+    for column in range(size):
+        row = next((r for r in left if r[column]), None)
+        if row is None:
+            continue
+        left.remove(row)
+        row = [v / row[column] for v in row]
+        for group in (left, list(pivots.values())):
+            for other in group:
+                factor = other[column]
+                other[:] = [v - factor * w for v, w in zip(other, row, strict=True)]
+        pivots[column] = row
+    free = [c for c in range(size) if c not in pivots]
+    return [float(pivots[c][size]) if c in pivots and not any(pivots[c][f] for f in free) else None for c in range(size)]

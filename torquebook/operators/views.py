@@ -78,6 +78,39 @@ VIEWS = {
 }
 
 
+# Columns of each view that add up to the fact's rows and revenue.
+VIEW_TOTALS = {
+    "vw_regional_summary": ("transactions", "total_revenue"),
+    "vw_brand_performance": ("units_sold", "revenue"),
+    "vw_monthly_trends": ("transactions", "revenue"),
+}
+
+
+def view_statements(fact: str) -> dict[str, str]:
+    """SQL of the three views over the catalog table ``fact``, for views that outlast a session."""
+    price = "sum(sale_price_usd)"
+    mean = f"cast({price} as double) / count(*)"
+    rating = "cast(sum(cast(satisfaction_score as decimal(11,1))) as double) / nullif(count(satisfaction_score), 0)"
+    columns = {
+        "vw_regional_summary": (
+            "region, year, quarter, vehicle_type, customer_segment",
+            f"count(*) transactions, {price} total_revenue, {mean} avg_price, {rating} avg_satisfaction, "
+            "sum(federal_tax_credit) total_incentives, sum(dealer_revenue_usd) dealer_revenue",
+        ),
+        "vw_brand_performance": (
+            "brand, model, vehicle_type, year, region",
+            f"count(*) units_sold, {price} revenue, {mean} avg_price, {rating} satisfaction, "
+            "cast(sum(dealer_margin_pct) as double) / count(*) avg_margin",
+        ),
+        "vw_monthly_trends": (
+            "date_format(sale_date, 'yyyy-MM-01') month, year, quarter",
+            f"count(*) transactions, {price} revenue, {mean} avg_price, "
+            f"count_if(vehicle_type = 'BEV') / count(*) bev_rate, {rating} avg_satisfaction",
+        ),
+    }
+    return {name: f"SELECT {keys}, {figures} FROM {fact} GROUP BY ALL" for name, (keys, figures) in columns.items()}
+
+
 def publish_views(sales: DataFrame, global_views: bool = False) -> dict[str, DataFrame]:
     """Create or replace the three named views over ``sales``.
 

@@ -345,7 +345,7 @@ def satisfaction_correlation(spark, tables_dir):
 
 
 def satisfaction_regression(spark, tables_dir):
-    return analytics.satisfaction_regression(_sales(spark, tables_dir), spark)
+    return analytics.satisfaction_regression(_sales(spark, tables_dir))
 
 
 # Dealers, customers and models ------------------------------------------------
@@ -390,6 +390,12 @@ def publish_views(spark, tables_dir):
     return warehouse.publish_views(spark, _sales(spark, tables_dir))
 
 
+def store_summary_views(spark, tables_dir):
+    folder = fresh_dir(spark, "views")
+    database = "sales_views_" + folder.rsplit("-", 1)[-1]
+    return warehouse.store_summary_views(spark, _sales(spark, tables_dir), database, f"{folder}/warehouse")
+
+
 def sql_report_batch(spark, tables_dir):
     return warehouse.sql_report_batch(
         spark,

@@ -63,6 +63,28 @@ def publish_views(spark: SparkSession, sales: DataFrame) -> DataFrame:
     return _counts(spark, [(name, spark.table(name)) for name in views.VIEWS], key="view_name")
 
 
+def store_summary_views(spark: SparkSession, sales: DataFrame, database: str, location: str) -> DataFrame:
+    """Keep the fact as a catalog table with the three summary views over it.
+
+    The table is stored when absent. The views replace earlier definitions and
+    belong to the catalog, so every session reads them, with all sales appended
+    later. Returns each view's rows, transactions and revenue as another
+    session sees them.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    fact = f"{database}.ev_sales"
+    if not spark.catalog.tableExists(fact):
+        sales.write.format("parquet").option("maxRecordsPerFile", FILE_ROWS_MAX).saveAsTable(fact)
+    for name, statement in views.view_statements(fact).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {statement}")
+    reader = spark.newSession()
+    totals = []
+    for name, (units, revenue) in views.VIEW_TOTALS.items():
+        sums = [F.count(F.lit(1)).alias("row_count"), F.sum(units).alias("transactions"), F.sum(revenue).cast("decimal(22,2)").alias("revenue")]
+        totals.append(reader.table(f"{database}.{name}").agg(*sums).select(F.lit(name).alias("view_name"), "*"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def sql_report_batch(spark: SparkSession, landing: DataFrame, base_fact_path: str, regions: DataFrame, folder: str) -> DataFrame:
     """The whole scripted run, in a working order.
 
