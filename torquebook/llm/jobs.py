@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torquebook.llm.decontamination import find_leaks
+from torquebook.llm.labels import filtered_early
 from torquebook.llm.licenses import find_licenses
 from torquebook.llm.mixing import mixture
 from torquebook.llm.repeated_text import remove_repeats
@@ -61,7 +62,8 @@ HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
 def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> ToxicityModel:
     """A model of the labelled documents, without the third that is held out to judge it."""
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(f"not {HELD_OUT}")
-    return learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    with filtered_early(spark):
+        return learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
