@@ -84,14 +84,19 @@ def count_sequences(texts: DataFrame) -> dict[int, np.ndarray]:
     return out
 
 
+def discounts(*seen: int) -> np.ndarray:
+    """What modified Kneser-Ney takes off a count of 0, 1, 2, and 3 or more; ``seen`` tells how many counts are 1, 2, 3 and 4."""
+    n1, n2, n3, n4 = (max(n, 1) for n in seen)
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.95, 2.95])
+
+
 def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """One order of modified Kneser-Ney: discounted counts plus the freed mass times the lower order.
 
     ``lower`` may leave out the first letter of a sequence, or be as long as ``counts``.
     """
-    n1, n2, n3, n4 = (max(int(np.count_nonzero(counts == k)), 1) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    discount = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.95, 2.95])
+    discount = discounts(*(int(np.count_nonzero(counts == k)) for k in (1, 2, 3, 4)))
     out = np.empty(counts.size, np.float32)
     step = max(counts.size // KINDS, KINDS)  # a slice at a time keeps the working memory small
     for start in range(0, counts.size, step):
