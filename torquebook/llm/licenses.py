@@ -1,8 +1,10 @@
-"""Recognise software and content licences in documents by their sentences.
+"""Recognise software and content licences in documents by their wording.
 
-Sentences are normalised and looked up in a list of known licence sentences.
-A licence is found when the sentences of one of its rules occur in order. All
-work is done per row with built-in functions, so nothing is shuffled.
+Texts are compared as plain words, so line breaks, comment marks, numbering and
+punctuation make no difference. A licence is found by a notice that names it
+(``licensed under ...``), by the title of its full text, or by its standard
+sentences in order. All work is done per row with built-in functions, so
+nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -10,95 +12,139 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences in plain words: lower case, all other characters as one space.
+# All patterns are for plain words: lower case, all other characters as one space.
+
+# Standard sentences and titles.
 SENTENCES = {
-    "mit-notice": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the rights to use "
     "copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software "
     "is furnished to do so subject to the following conditions",
-    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or substantial portions "
-    "of the software",
-    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "mit-condition": "the above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all "
+    "copies or substantial portions of the software",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted "
     "provided that the above copyright notice and this permission notice appear in all copies",
-    "apache-notice": "licensed under the apache license version 2 0",
-    "apache-header": "licensed under the apache license version 2 0 the license",
-    "apache-use": "you may not use this file except in compliance with the license",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-see": "see the gnu general public license for more details",
+    "apache-title": "apache license version 2 0 january 2004",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl21-title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the "
     "following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following "
     "disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
     "following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-    "products derived from this software without specific prior written permission",
-    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by-notice": "licensed under cc by 4 0",
-    "cc-by-sa-notice": "licensed under cc by sa 4 0",
-    "cc-by-nc-notice": "licensed under cc by nc 4 0",
-    "cc-by-nd-notice": "licensed under cc by nd 4 0",
+    "bsd-endorse": "may (?:not )?be used to endorse or promote products derived from this software",
+    "mpl-title": "mozilla public license version 2 0 1 definitions",
+    "cc0-title": "creative commons legal code cc0 1 0 universal",
+    "cc-by-title": "creative commons attribution 4 0 international public license",
+    "cc-by-sa-title": "creative commons attribution sharealike 4 0 international public license",
+    "cc-by-nc-title": "creative commons attribution noncommercial 4 0 international public license",
+    "cc-by-nd-title": "creative commons attribution noderivatives 4 0 international public license",
 }
 
-# Each licence with the sentence sequences that prove it.
-RULES = [
-    ("MIT", ("mit-notice",)),
-    ("MIT", ("mit-licensed",)),
-    ("MIT", ("mit-grant", "mit-condition")),
-    ("ISC", ("isc-grant",)),
-    ("Apache-2.0", ("apache-notice",)),
-    ("Apache-2.0", ("apache-header", "apache-use")),
-    ("GPL-3.0", ("gpl3-notice",)),
-    ("GPL-3.0", ("gpl-grant", "gpl-see")),
-    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
-    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("MPL-2.0", ("mpl-notice",)),
-    ("CC-BY-4.0", ("cc-by-notice",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
-    ("CC-BY-ND-4.0", ("cc-by-nd-notice",)),
-]
-
-# Every known sentence holds one of these words, so other texts need no closer look.
-HINTS = "(?i)licen[sc]e|permission|redistribution"
-
-
-def _known(text: Column, ends: str) -> Column:
-    """Identifiers of the known sentences of a text, in order, as ``,id,id,``."""
-    names = F.create_map(*[F.lit(x) for name, words in SENTENCES.items() for x in (words, name)])
-    plain = F.transform(F.split(text, ends), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    found = F.filter(F.transform(plain, lambda s: F.element_at(names, s)), lambda name: name.isNotNull())
-    return F.concat(F.lit(","), F.array_join(found, ","), F.lit(","))
+# A notice is one of these openings and the words after it that can name licences. The full texts of the GPL
+# and the AGPL speak of combining the program "with a work licensed under" the other one, which is no notice.
+OPENING = (
+    "(?<!not |not be |with a work )(?:(?:licen[sc]ed|released|distributed|published|provided|available|offered|shared|modify it|modify) under"
+    "|subject to|spdx license identifier)"
+)
+NAMING = (
+    "a|affero|alike|any|apache|as|at|attribution|both|bsd|by|cc|cc0|clause|commercial|commons|conditions|creative|derivatives|either|expat|"
+    "foundation|free|general|gnu|[al]?gpl(?:v?[0-9])?|international|isc|later|lesser|licen[sc]es?|mit|modified|mozilla|mpl|nc|nd|new|no|non|"
+    "noncommercial|noderivatives|of|only|option|or|and|public|published|revised|sa|share|sharealike|simplified|software|terms|the|three|two|"
+    "universal|v|v?[0-9]|version|your|zero"
+)
+
+
+def _gnu(kind: str, short: str, version: str) -> str:
+    name = f"gnu {kind}general public licen[sc]e"
+    number = f"(?:version |v ?)?{version}"
+    return rf"\b(?:{name}(?: {short})?|{short})(?: as published by the free software foundation)?(?: either)? ?{number}\b|\bversion {version} of the (?:{name}|gnu {short})\b"
+
+
+def _creative_commons(short: str, long: str) -> str:
+    return rf"\b(?:cc by{short}|creative commons attribution{long})(?: licen[sc]e)?(?: cc by{short})? (?:version |v ?)?4\b"
+
+
+# How notices name each licence.
+NOTICES = {
+    "mit-notice": r"\b(?:mit|expat)\b",
+    "isc-notice": r"\bisc\b",
+    "apache-notice": r"\bapache (?:software |public )?(?:licen[sc]e )?(?:version |v ?)?2\b",
+    "gpl2-notice": _gnu("", "gpl", "2"),
+    "gpl3-notice": _gnu("", "gpl", "3"),
+    "lgpl21-notice": _gnu("lesser ", "lgpl", "2 1"),
+    "lgpl3-notice": _gnu("lesser ", "lgpl", "3"),
+    "agpl3-notice": _gnu("affero ", "agpl", "3"),
+    "bsd3-notice": r"\bbsd (?:3|three)\b|\b(?:3|three) clause bsd\b|\b(?:new|revised|modified) bsd\b",
+    "bsd2-notice": r"\bbsd (?:2|two)\b|\b(?:2|two) clause bsd\b|\bsimplified bsd\b",
+    "mpl-notice": r"\b(?:mozilla public licen[sc]e(?: mpl)?|mpl) (?:version |v ?)?2\b",
+    "cc0-notice": r"\bcc0\b|\bcreative commons zero\b",
+    "cc-by-notice": _creative_commons("", ""),
+    "cc-by-sa-notice": _creative_commons(" sa", " share ?alike"),
+    "cc-by-nc-notice": _creative_commons(" nc", " non ?commercial"),
+    "cc-by-nd-notice": _creative_commons(" nd", " no ?derivatives"),
+}
+
+# Each licence with the sequences of sentences or notices that prove it.
+RULES = {
+    "MIT": [("mit-notice",), ("mit-grant", "mit-condition")],
+    "ISC": [("isc-notice",), ("isc-grant",)],
+    "Apache-2.0": [("apache-notice",), ("apache-title",)],
+    "GPL-2.0": [("gpl2-notice",), ("gpl2-title",)],
+    "GPL-3.0": [("gpl3-notice",), ("gpl3-title",)],
+    "LGPL-2.1": [("lgpl21-notice",), ("lgpl21-title",)],
+    "LGPL-3.0": [("lgpl3-notice",), ("lgpl3-title",)],
+    "AGPL-3.0": [("agpl3-notice",), ("agpl3-title",)],
+    "BSD-3-Clause": [("bsd3-notice",), ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")],
+    "BSD-2-Clause": [("bsd2-notice",), ("bsd-grant", "bsd-source", "bsd-binary")],
+    "MPL-2.0": [("mpl-notice",), ("mpl-title",)],
+    "CC0-1.0": [("cc0-notice",), ("cc0-title",)],
+    "CC-BY-4.0": [("cc-by-notice",), ("cc-by-title",)],
+    "CC-BY-SA-4.0": [("cc-by-sa-notice",), ("cc-by-sa-title",)],
+    "CC-BY-NC-4.0": [("cc-by-nc-notice",), ("cc-by-nc-title",)],
+    "CC-BY-ND-4.0": [("cc-by-nd-notice",), ("cc-by-nd-title",)],
+}
+
+# Every known wording holds one of these, so other texts need no closer look.
+HINTS = r"(?i)licen[sc]e|permission|redistribution|\bunder\W+(?:\w+\W+){0,5}?(?:mit|expat|isc|apache|bsd|mpl|cc0?|creative|[al]?gpl|gnu)"
+
+
+def _known(text: Column) -> Column:
+    """Identifiers of the known sentences and notices of a text, in order."""
+    plain = F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")
+    notice = rf"{OPENING}(?: (?:{NAMING})\b){{1,40}}+"
+    found = F.regexp_extract_all(plain, F.lit(rf"\b(?:{notice}|{'|'.join(SENTENCES.values())})\b"), F.lit(0))
+
+    def identify(wording: Column) -> Column:
+        sentence = F.coalesce(*[F.when(wording.rlike(f"^(?:{words})$"), F.array(F.lit(name))) for name, words in SENTENCES.items()])
+        return F.coalesce(sentence, F.array_compact(F.array(*[F.when(wording.rlike(words), name) for name, words in NOTICES.items()])))
+
+    return F.flatten(F.transform(found, identify))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id, licenses, sentences`` for every row.
 
     ``licenses`` lists the licences found, in alphabetical order and once each;
-    ``sentences`` lists the known sentences in the order of the text. A sentence
-    may stand on a line of its own or run over several lines. Both lists are
-    empty for a null text or one without licence sentences. A BSD text with the
-    endorsement clause is reported as the three-clause licence only.
+    ``sentences`` lists the known sentences and notices in the order of the
+    text; licences that share a notice follow the order of ``NOTICES``. Both
+    lists are empty for a null text or one without licence wording. A BSD text with the endorsement clause
+    is reported as the three-clause licence only.
     """
-    hinted = F.when(F.col("text").rlike(HINTS), F.col("text"))
-    by_line = _known(hinted, r"[\r\n]+|(?<=[.!?:;])\s+")
-    by_stop = _known(F.regexp_replace(hinted, r"[\r\n]+", " "), r"(?<=[.!?:;])\s+")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), by_line.alias("by_line"), by_stop.alias("by_stop"))
+    none = F.array().cast("array<string>")
+    known = F.coalesce(_known(F.when(F.col("text").rlike(HINTS), F.col("text"))), none)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), known.alias("sentences"))
+    listed = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
 
     def holds(sentences: tuple[str, ...]) -> Column:
-        in_order = "," + ",(?:.*,)?".join(sentences) + ","
-        return F.col("by_line").rlike(in_order) | F.col("by_stop").rlike(in_order)
+        return listed.rlike("," + ",(?:.*,)?".join(sentences) + ",")
 
-    three = holds(RULES[8][1])
-    names = [F.when(holds(sentences) & (~three if name == "BSD-2-Clause" else F.lit(True)), name) for name, sentences in RULES]
-    longer = F.when(F.length("by_stop") > F.length("by_line"), F.col("by_stop")).otherwise(F.col("by_line"))
-    none = F.array().cast("array<string>")
-    return rows.select(
-        "doc_id",
-        F.coalesce(F.array_sort(F.array_distinct(F.array_compact(F.array(*names)))), none).alias("licenses"),
-        F.coalesce(F.filter(F.split(longer, ","), lambda s: s != ""), none).alias("sentences"),
-    )
+    three = holds(RULES["BSD-3-Clause"][1])
+    names = []
+    for name, (notice, text) in RULES.items():
+        names.append(F.when(holds(notice) | (holds(text) & ~three if name == "BSD-2-Clause" else holds(text)), name))
+    return rows.select("doc_id", F.array_sort(F.array_compact(F.array(*names))).alias("licenses"), "sentences")
