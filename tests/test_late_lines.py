@@ -31,8 +31,20 @@ def test_lines_of_a_file_in_several_batches_all_load(spark, sf0001, tmp_path):
 
     # A line that comes after its file was loaded stops the stream instead of vanishing.
     landing.limit(1).write.mode("append").parquet(inbox)
-    with pytest.raises(Exception, match="arrived after the file was loaded"):
-        run_export_stream(inbox, store, ExportStreamLoader(store))
+    for _ in range(2):  # also when it is started again
+        with pytest.raises(Exception, match="arrived after the file was loaded"):
+            run_export_stream(inbox, store, ExportStreamLoader(store))
+
+
+def test_a_replayed_batch_of_loaded_lines_is_not_late(spark, sf0001, tmp_path):
+    landing = read_landing(spark, sf0001)
+    store = SalesStore(spark, f"{tmp_path}/stream", table_path(sf0001, "ev_sales"))
+    loader = ExportStreamLoader(store)
+    loader.process(landing, 0)
+    loader.flush()
+    before = store.fact().count()
+    loader.process(landing, 0)
+    assert store.fact().count() == before
 
 
 def test_a_line_feed_at_the_end_of_a_field_is_a_parse_error(spark, sf0001):

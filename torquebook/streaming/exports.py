@@ -18,7 +18,8 @@ Export lines are read as a stream.  Each micro-batch is handled by
 A backlog (``available_now``) is only buffered while it is read and then loaded
 by ``flush``, so the order in which lines arrive does not matter.  A stream that
 runs on decides by arrival times.  Should a line still arrive after its file was
-loaded, the stream stops with an error and keeps the line in its buffer.
+loaded, the stream stops with an error and keeps the line in its buffer; started
+again, it stops again.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql.utils import AnalysisException
 
 from torquebook.operators.reports import KPI_COMPONENTS, format_kpis, kpi_components
 from torquebook.plans.ingest import SalesStore, load_batch, refresh_date_dimension
-from torquebook.schema import LANDING_SCHEMA
+from torquebook.schema import EXPORT_FIELDS, LANDING_SCHEMA
 
 
 class ExportStreamLoader:
@@ -83,24 +84,34 @@ class ExportStreamLoader:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         path = self.store.path(f"stream_buffer/epoch={epoch_id}")
-        replayed = self._exists(path)
         batch.select(*LANDING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
-        if not replayed:  # a replayed epoch may hold lines that were loaded before the stop
-            late = self.store.spark.read.schema(LANDING_SCHEMA).parquet(path).join(self.store.load_log(), "source_file", "left_semi")
-            row = late.select("source_file").first()
-            if row is not None:
-                raise RuntimeError(f"lines of {row[0]} arrived after the file was loaded; they are kept in {path}")
+        late = self._late_file(path)
+        if late is not None:
+            raise RuntimeError(f"lines of {late} arrived after the file was loaded; they are kept in {path}")
         if not self.backlog:
             self._load_ready(final=False, epoch_id=epoch_id)
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.store.spark.read.schema(LANDING_SCHEMA).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-        return True
+    def _late_file(self, path: str) -> str | None:
+        """A loaded file with more buffered copies of a line than its load has judged, if ``path`` adds to one.
+
+        A replayed epoch may hold lines that were loaded before the stop;
+        those are as many as were judged.
+        """
+        spark = self.store.spark
+        arrived = spark.read.schema(LANDING_SCHEMA).parquet(path).select("source_file").distinct()
+        loaded = self.store.load_log().join(arrived, "source_file", "left_semi")
+        batches = [r[0] for r in loaded.select("batch_id").distinct().collect()]
+        if not batches:
+            return None
+        line = ["source_file", "line_no", "landed_at", "raw_fields"]
+        buffered = spark.read.schema(LANDING_SCHEMA).parquet(self.store.path("stream_buffer"))
+        copies = buffered.withColumn("raw_fields", F.struct(*EXPORT_FIELDS)).select(*line, F.lit(1).alias("n"))
+        for b in batches:
+            judged = spark.read.parquet(self.store.path(f"staging/verdicts_batch_id={b}"))
+            copies = copies.unionByName(judged.select(*line, F.lit(-1).alias("n")))
+        copies = copies.join(loaded.select("source_file"), "source_file", "left_semi")
+        row = copies.groupBy(line).agg(F.sum("n").alias("n")).where("n > 0").first()
+        return None if row is None else row["source_file"]
 
     def flush(self) -> None:
         """Load every buffered file that is not loaded yet (end of stream)."""
