@@ -10,7 +10,8 @@ never lists all pairs of a group; it works in five steps:
    difference of two sets from below, discards chance meetings.
 4. Each group of candidates is cut into blocks of documents. A task cuts the
    order of its shingles into fragments, counts partial overlaps per fragment,
-   and sums them for each pair. It returns at most one link per document.
+   and sums them for each pair, a slice of the pairs at a time. It returns at
+   most one link per document.
 5. Only where a group is still in several parts are the documents outside its
    largest part compared with all others.
 
@@ -24,7 +25,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from torquebook.llm.components import components, spanning_links
@@ -34,6 +35,8 @@ from torquebook.session import stage
 SKETCH_BITS = 21
 SKETCH_PARTS = 64
 BLOCK_SHINGLES = 1 << 17
+BLOCK_DOCUMENTS = 1 << 12
+SLICE_PAIRS = 1 << 20  # pairs of documents that a task compares at once
 FRAGMENT_COLUMNS = 2048
 # Candidate tables up to this many rows (about 16 bytes each) are broadcast to the scan of the texts.
 BROADCAST_ROWS = 1_000_000
@@ -229,14 +232,23 @@ def _verify(table: pa.Table, up: int, down: int) -> pa.Table:
     if len(own) == 0 or len(ids) < 2:
         return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
     sizes = np.array([len(x) for x in sets])
-    shared = _overlaps([sets[k] for k in own], sets)
-    linked = (shared * (up + down) >= up * (sizes[own, None] + sizes[None, :])) & (ids[own, None] != ids[None, :])
-    linked &= (part[own, None] != part[None, :]) | (part[own, None] < 0)
-    x, y = np.nonzero(linked)
-    a, b = spanning_links(ids[own[x]], ids[y])
+    a = b = np.zeros(0, np.int64)
+    step = max(1, SLICE_PAIRS // len(ids))
+    for start in range(0, len(own), step):
+        some = own[start : start + step]
+        shared = _overlaps([sets[k] for k in some], sets)
+        linked = (shared * (up + down) >= up * (sizes[some, None] + sizes[None, :])) & (ids[some, None] != ids[None, :])
+        linked &= (part[some, None] != part[None, :]) | (part[some, None] < 0)
+        x, y = np.nonzero(linked)
+        a, b = spanning_links(np.concatenate([a, ids[some[x]]]), np.concatenate([b, ids[y]]))
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _block_count() -> Column:
+    """Number of blocks for a group of documents, bounded by their shingles and by their number."""
+    return F.ceil(F.greatest(F.sum(F.size("grams")) / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_DOCUMENTS)).cast("int")
+
+
 def _exact_links(docs: DataFrame, groups: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """Links that reach the threshold, found within each candidate group of ``(doc_id, group_id)``."""
     up, down = threshold.numerator, threshold.denominator
@@ -252,7 +264,7 @@ def _exact_links(docs: DataFrame, groups: DataFrame, size: int, threshold: Fract
         docs.select("doc_id", "text").join(small, "doc_id").mapInArrow(sets, "doc_id long, group_id long, grams array<long>"),
         "sets",
     )
-    blocks = members.groupBy("group_id").agg(F.ceil(F.sum(F.size("grams")) / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = members.groupBy("group_id").agg(_block_count().alias("blocks"))
     placed = stage(members.join(blocks, "group_id").withColumn("block", F.expr("int(pmod(xxhash64(doc_id), blocks))")), "blocks")
 
     def verified(rows: DataFrame) -> DataFrame:
@@ -274,7 +286,7 @@ def _exact_links(docs: DataFrame, groups: DataFrame, size: int, threshold: Fract
     main = parted.groupBy("group_id", "part").count().groupBy("group_id").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     parted = stage(parted.join(main, "group_id"), "parts")
     outside = parted.where("part <> main")
-    away = outside.groupBy("group_id").agg(F.ceil(F.sum(F.size("grams")) / BLOCK_SHINGLES).cast("int").alias("away"))
+    away = outside.groupBy("group_id").agg(_block_count().alias("away"))
     theirs = outside.join(away, "group_id").withColumn("row", F.expr("int(pmod(xxhash64(doc_id, 1), away))"))
     own = theirs.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("col"), F.lit(True).alias("own"))
     rest = parted.join(away, "group_id").select("*", F.explode(F.expr("sequence(0, away - 1)")).alias("row"), F.col("block").alias("col"), F.lit(False).alias("own"))
