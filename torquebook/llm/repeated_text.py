@@ -10,7 +10,8 @@ only groups of several strings go on to the next digit:
 2. The second digit is the text of the whole run. Runs that repeat an earlier
    run are repeats from end to end.
 3. Where runs around equal anchors differ, at the edges of a repeated passage,
-   their strings are compared one by one.
+   their strings are compared one by one. Strings around an anchor that has very
+   many are spread over all tasks by a hash of the whole string.
 
 Each digit is a 64-bit hash. Its leading bits pick the shuffle partition, so
 equal strings meet in one task. Tasks first settle repeats among their own
@@ -34,6 +35,9 @@ ANCHOR = 36  # leaves 65 places for the anchor, which six doublings and one step
 PLACE_BITS = 28  # place of a byte in a batch; the rest of a key is hash
 BUCKET_BYTES = 8 << 20
 FLUSH_RUNS = 400_000
+MANY_STRINGS = 1 << 20  # around one anchor; more are not compared in one task
+FLUSH_STRINGS = 1 << 20
+SPREAD = 0  # stands for every anchor with many strings
 
 Runs = dict[str, np.ndarray]
 KINDS = {"anchor": np.uint64, "content": np.uint64, "doc": np.int64, "start": np.int64, "length": np.int64}
@@ -126,6 +130,9 @@ def _repeated_runs(docs: DataFrame, buckets: int) -> DataFrame:
         first, again = _split_repeats(_join(parts[False]))
         same = np.concatenate([[False], first["anchor"][1:] == first["anchor"][:-1], [False]]) if len(first["doc"]) else np.zeros(1, bool)
         unsure = _pick(first, same[1:] | same[:-1])
+        _, of = np.unique(unsure["anchor"], return_inverse=True)
+        many = np.bincount(of, unsure["length"])[of] > MANY_STRINGS
+        unsure["anchor"] = np.where(many, np.uint64(SPREAD), unsure["anchor"])
         return pa.Table.from_batches([_marks(_join(parts[True]), False), _marks(again, False), _marks(unsure, True)])
 
     schema = "bucket int, settled boolean, " + ", ".join(f"{n} binary" for n in names)
@@ -149,44 +156,94 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.arange(len(of)) + (start - np.cumsum(length) + length)[of], of
 
 
-def _repeated_strings(docs: DataFrame, unsure: DataFrame, buckets: int) -> DataFrame:
-    """Last digit: compare the strings of runs that share an anchor but not their whole text."""
+def _split_strings(string: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, Runs]:
+    """Places of the first of each string, and runs of all later ones."""
+    order = np.lexsort((start, doc, string))
+    again = np.zeros(len(order), bool)
+    again[1:] = string[order[1:]] == string[order[:-1]]
+    first = order[~again]
+    doc, start = doc[order[again]], start[order[again]]
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    begin = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(start) != 1)])[: len(doc)])
+    return first, {"doc": doc[begin], "start": start[begin], "length": np.diff(np.append(begin, len(doc)))}
+
+
+def _hash_strings(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    total, down = running_sums(raw)
+    return mix((total[at + WINDOW] - total[at]) * down[at])
+
+
+def _send_strings(docs: DataFrame, unsure: DataFrame, buckets: int) -> DataFrame:
+    """``bucket, kind, doc_id, start, piece``: what the tasks of the last digit compare.
+
+    A ``piece`` is the text of a run (``run``), or packed numbers: hash,
+    document and start of single strings (``strings``), or document, start and
+    length of runs that are known to be repeats (``settled``).
+    """
+    names = ["bucket", "kind", "doc_id", "start", "piece"]
+
+    def spread(parts: list[np.ndarray]) -> pa.RecordBatch:
+        string, doc, start = np.concatenate(parts, axis=1)
+        first, again = _split_strings(string, doc, start)
+        place = (string[first].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        first, edges = first[order], np.searchsorted(place[order], np.arange(buckets + 1))
+        packed = [(b, "strings", np.stack([x[first[i:j]] for x in (string, doc, start)])) for b, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if j > i]
+        cuts = range(0, len(again["doc"]), 100_000)
+        packed += [(int(again["doc"][i]) % buckets, "settled", np.stack([again[n][i : i + 100_000] for n in ("doc", "start", "length")])) for i in cuts]
+        place, kind, numbers = zip(*packed, strict=True)
+        none = pa.nulls(len(place), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array(kind), none, none, pa.array([x.tobytes() for x in numbers], pa.binary())], names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in by_bytes(batches, "text"):
             raw, offsets = text_bytes(batch.column("text"))
             row, start, length, anchor = _flat(batch.column("marks"))
             fits = start + length + WINDOW - 1 <= np.diff(offsets)[row]
+            ids = batch.column("doc_id").to_numpy()
+            many = fits & (anchor == SPREAD)
+            if many.any():
+                at, of = _ranges((offsets[row] + start)[many], length[many])
+                parts.append(np.stack([_hash_strings(raw, at).view(np.int64), ids[row[many]][of], at - offsets[row[many]][of]]))
+                held += len(at)
+                if held >= FLUSH_STRINGS:
+                    yield spread(parts)
+                    parts, held = [], 0
+            fits &= ~many
             row, start, length, anchor = row[fits], start[fits], length[fits], anchor[fits]
             at, _ = _ranges(offsets[row] + start, length + WINDOW - 1)
             ends = np.concatenate([[0], np.cumsum(length + WINDOW - 1)])
             pieces = pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(raw[at])]).cast(pa.binary())
             place = (anchor.view(np.uint64) >> np.uint64(32)).astype(np.int64) % buckets
-            ids = batch.column("doc_id").to_numpy()[row]
-            yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array(ids), pa.array(start), pieces], ["bucket", "doc_id", "start", "piece"])
+            kind = pa.array(["run"] * len(row), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), kind, pa.array(ids[row]), pa.array(start), pieces], names)
+        if parts:
+            yield spread(parts)
+
+    return docs.join(_by_document(unsure), "doc_id").mapInArrow(cut, "bucket int, kind string, doc_id long, start long, piece binary")
+
+
+def _repeated_strings(docs: DataFrame, unsure: DataFrame, buckets: int) -> DataFrame:
+    """Last digit: compare the strings of runs that share an anchor but not their whole text."""
 
     def compare(table: pa.Table) -> pa.Table:
-        raw, offsets = text_bytes(table.column("piece").combine_chunks())
-        doc, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
-        total, down = running_sums(raw)
+        def unpack(kind: str) -> np.ndarray:
+            packed = table.filter(pa.compute.equal(table.column("kind"), kind)).column("piece").to_pylist()
+            return np.concatenate([np.zeros((3, 0), np.int64), *[np.frombuffer(x, np.int64).reshape(3, -1) for x in packed]], axis=1)
+
+        runs = table.filter(pa.compute.equal(table.column("kind"), "run"))
+        raw, offsets = text_bytes(runs.column("piece").combine_chunks())
         at, of = _ranges(offsets[:-1], np.diff(offsets) - WINDOW + 1)
-        string = mix((total[at + WINDOW] - total[at]) * down[at])
-        doc, start = doc[of], start[of] + at - offsets[of]
-        order = np.lexsort((start, doc, string))
-        again = order[1:][string[order[1:]] == string[order[:-1]]]
-        doc, start = doc[again], start[again]
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order]
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(start) != 1)])[: len(doc)])
-        length = np.diff(np.append(first, len(doc)))
-        return pa.Table.from_batches([_marks({"doc": doc[first], "start": start[first], "length": length}, False)])
-
-    return (
-        docs.join(_by_document(unsure), "doc_id")
-        .mapInArrow(cut, "bucket int, doc_id long, start long, piece binary")
-        .groupBy("bucket")
-        .applyInArrow(compare, MARKS)
-    )
+        doc, start = runs.column("doc_id").to_numpy()[of], runs.column("start").to_numpy()[of] + at - offsets[of]
+        _, again = _split_strings(_hash_strings(raw, at), doc, start)
+        string, doc, start = unpack("strings")
+        _, spread = _split_strings(string, doc, start)
+        settled = dict(zip(("doc", "start", "length"), unpack("settled"), strict=True))
+        return pa.Table.from_batches([_marks(x, False) for x in (again, spread, settled)])
+
+    return _send_strings(docs, unsure, buckets).groupBy("bucket").applyInArrow(compare, MARKS)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
