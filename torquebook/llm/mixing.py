@@ -59,10 +59,10 @@ def source_targets(sizes: DataFrame, share: float, weights: Sequence[float], max
 
 def _with_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Add to each source: whole repetitions, and where the draw for one more repetition stops."""
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = targets.withColumn("epochs", epochs.cast("long")).withColumn(
-        "rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
-    )
+    # Whole words first: what is left after whole repetitions is then always less than one more.
+    words = F.round("target").cast("long")
+    epochs = F.when(F.col("source_size") > 0, (words - words % F.col("source_size")) / F.col("source_size")).otherwise(0)
+    targets = targets.withColumn("epochs", epochs.cast("long")).withColumn("rest", words - F.col("epochs") * F.col("source_size"))
     shift = 63 - DRAW_BITS
     running = Window.partitionBy("source").orderBy("range")
     ranges = sizes.groupBy("source", F.shiftright("draw", shift).alias("range")).agg(F.sum("size").alias("size"))
