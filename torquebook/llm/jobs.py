@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torquebook.llm.decontamination import find_leaks
+from torquebook.llm.filter_audit import audit_filters
 from torquebook.llm.labels import filtered_early
 from torquebook.llm.licenses import find_licenses
 from torquebook.llm.mixing import mixture
+from torquebook.llm.page_text import extract_text
 from torquebook.llm.repeated_text import remove_repeats
 from torquebook.llm.sharding import shard_documents
 from torquebook.llm.shingle_join import similar_documents
@@ -105,3 +107,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order in which they could run."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def web_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page, with its length in characters."""
+    return extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
