@@ -3,7 +3,7 @@
 Money is summed as decimal and every rounded figure is a single fraction
 rounded half away from zero with integer arithmetic (``rational_round``), so
 a published figure is the exact value rounded once.  Doubles appear only at
-the very end.  Unrounded ratios are exact decimal quotients cast to double.
+the very end, also in unrounded ratios of exact sums.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ def mean_of(total: Column | str, count: Column | str) -> Column:
     return div(col_(total), as_decimal(count))
 
 
-def rate(hits: Column | str, count: Column | str) -> Column:
-    """hits / count as a decimal fraction."""
-    return div(as_decimal(hits), as_decimal(count))
+def fraction(num: Column | str, den: Column | str) -> Column:
+    """num / den as a double, with the full precision of a double however wide the sums are; NULL when den is 0 or NULL."""
+    return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))
 
 
 def count_true(predicate: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from torquebook.functions.calendar import day_name, season
-from torquebook.functions.numeric import count_true, growth_pct_rounded, mean_of, mean_rounded, pct_rounded, rate
+from torquebook.functions.numeric import count_true, fraction, growth_pct_rounded, mean_rounded, pct_rounded
 from torquebook.operators.aggregates import metrics
 from torquebook.operators.regions import join_regions
 from torquebook.sources.tables import REGION_BROADCAST_MAX_ROWS
@@ -106,6 +106,6 @@ def census_region_measures(sales: DataFrame, regions: DataFrame) -> DataFrame:
         "sale_year",
         F.col("n").alias("total_transactions"),
         F.col("revenue").cast("decimal(22,2)").alias("total_revenue"),
-        mean_of("revenue", "n").cast("double").alias("avg_sale_price"),
-        rate("bev", "n").cast("double").alias("bev_penetration"),
+        fraction("revenue", "n").alias("avg_sale_price"),
+        fraction("bev", "n").alias("bev_penetration"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from torquebook.functions.numeric import mean_of, pct_rounded, rate
+from torquebook.functions.numeric import fraction, pct_rounded
 from torquebook.operators.aggregates import metrics
 from torquebook.session import stage
 
@@ -80,10 +80,10 @@ def repeat_purchases(sales: DataFrame, parties: DataFrame) -> DataFrame:
         "customer_segment",
         "purchases",
         "repeat_purchases",
-        rate("repeat_purchases", "purchases").cast("double").alias("repeat_rate"),
+        fraction("repeat_purchases", "purchases").alias("repeat_rate"),
         "customers",
         "repeat_customers",
-        rate("gaps", "repeat_purchases").cast("double").alias("avg_days_since_previous"),
+        fraction("gaps", "repeat_purchases").alias("avg_days_since_previous"),
     )
 
 
@@ -96,4 +96,4 @@ def customer_cohorts(sales: DataFrame, parties: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"), F.sum("n").alias("transactions"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")
     )
     everyone = F.max("customers").over(Window.partitionBy("cohort_year"))  # all of a cohort buy in its first year
-    return cells.withColumn("retention", mean_of(F.col("customers").cast("decimal(20,0)"), everyone).cast("double"))
+    return cells.withColumn("retention", fraction("customers", everyone))

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from torquebook.functions.numeric import (
     as_decimal,
-    mean_of,
+    fraction,
     mean_rounded,
     pct_rounded,
-    rate,
     rational_round,
 )
 from torquebook.operators.aggregates import metrics
@@ -46,11 +45,11 @@ def overview_page(sales: DataFrame) -> DataFrame:
         "vehicle_type",
         F.col("n").alias("total_transactions"),
         F.col("revenue").cast("decimal(22,2)").alias("total_revenue"),
-        mean_of("revenue", "n").cast("double").alias("avg_sale_price"),
+        fraction("revenue", "n").alias("avg_sale_price"),
         F.col("net_revenue").cast("decimal(22,2)").alias("net_revenue"),
-        rate("bev", "n").cast("double").alias("bev_penetration"),
-        rate("inc", "n").cast("double").alias("incentive_rate"),
-        mean_of("sat_sum", "sat_n").cast("double").alias("avg_satisfaction"),
+        fraction("bev", "n").alias("bev_penetration"),
+        fraction("inc", "n").alias("incentive_rate"),
+        fraction("sat_sum", "sat_n").alias("avg_satisfaction"),
     )
 
 

@@ -18,12 +18,16 @@ sales.  Measures of the selected days alone need no calendar.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
+from fractions import Fraction
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from torquebook.functions.numeric import as_decimal, div, mean_of, rate, rational_round
+from torquebook.functions.numeric import fraction
 from torquebook.operators.aggregates import metrics
 from torquebook.operators.regions import join_regions
 
@@ -204,15 +208,15 @@ def _measure(name: str) -> Column:
     if name == "net_revenue":
         return F.col("net_revenue").cast("decimal(22,2)")
     if name == "avg_sale_price":
-        return mean_of(revenue, n).cast("double")
+        return fraction(revenue, n)
     if name == "bev_penetration":
-        return rate("bev", "n").cast("double")
+        return fraction("bev", "n")
     if name == "incentive_rate":
-        return rate("inc", "n").cast("double")
+        return fraction("inc", "n")
     if name == "avg_satisfaction":
-        return mean_of("sat_sum", "sat_n").cast("double")
+        return fraction("sat_sum", "sat_n")
     if name == "brand_market_share":
-        return rate("n", "_n_all_brands").cast("double")
+        return fraction("n", "_n_all_brands")
     if name == "all_brand_rows":
         return F.col("_n_all_brands")
     if name == "prior_year_revenue":
@@ -220,9 +224,9 @@ def _measure(name: str) -> Column:
     if name == "yoy_revenue_growth":
         return _growth().cast("double")
     if name == "rolling_3m_avg_price":
-        return mean_of("_roll_revenue", "_roll_n").cast("double")
+        return fraction("_roll_revenue", "_roll_n")
     if name == "revenue_potential_score":
-        return _potential()
+        return _potential("revenue", "n", "inc", "_prior_revenue")
     raise ValueError(name)
 
 
@@ -233,27 +237,23 @@ def _growth() -> Column:
     return F.coalesce(F.try_divide(change, F.when(prior != 0, prior.cast("double"))), F.lit(0.0))
 
 
-def _potential() -> Column:
-    """round((P / 10000) x (1 + G) x (1 + I), 2) for mean price P, growth G, incentive rate I.
+@F.pandas_udf(DoubleType())
+def _potential(revenue: pd.Series, n: pd.Series, incentives: pd.Series, prior: pd.Series) -> pd.Series:
+    """round((P / 10000) x (1 + G) x (1 + I), 2) for mean price P, growth G and incentive rate I.
 
-    With revenue R, rows n, incentive rows i and prior revenue Q > 0 this is
-    R^2 (n + i) / (10000 n^2 Q), else R (n + i) / (10000 n^2); it is rounded
-    exactly while the operands fit a 38-digit decimal and in decimal steps
-    beyond that.
+    The score is one fraction of the cell's sums. Its numerator outgrows
+    38-digit decimals in large cells, so it is rounded, half away from zero,
+    with integers of any length. Only totals per cell come here.
     """
-    r = as_decimal(F.col("revenue"), 38, 2)
-    n = as_decimal("n")
-    q = F.col("_prior_revenue")
-    n_plus_i = as_decimal(F.col("n") + F.col("inc"))
-    with_prior = q.isNotNull() & (q != 0)
-    num = F.when(with_prior, r * r * n_plus_i).otherwise(r * n_plus_i)
-    den = F.when(with_prior, F.lit(10000) * n * n * q).otherwise(F.lit(10000) * n * n)
-    exact = rational_round(num, as_decimal(den, 38, 2), 2)
-    stepwise = F.round(
-        div(r, n * F.lit(10000)) * F.coalesce(div(r, F.when(with_prior, q)), F.lit(1)) * div(n_plus_i, n), 2
-    )
-    fits = (F.abs(r) < F.lit(10**10)) & (F.col("n") < F.lit(10**9))
-    return F.when(fits, exact).otherwise(stepwise).cast("double")
+
+    def score(total: Decimal, rows: int, used: int, before: Decimal | None) -> float:
+        exact = Fraction(total) * int(rows + used) / (10_000 * int(rows) ** 2)
+        if before:
+            exact *= Fraction(total) / Fraction(before)
+        hundredths = int(abs(exact) * 100 + Fraction(1, 2))
+        return (hundredths if exact >= 0 else -hundredths) / 100
+
+    return pd.Series([score(*cell) for cell in zip(revenue, n, incentives, prior, strict=True)], dtype="float64")
 
 
 def _single(sales: DataFrame, measure: str, by, filters=None, regions=None) -> DataFrame:
@@ -343,7 +343,7 @@ def rolling_price_any_period(sales: DataFrame) -> DataFrame:
     cells = joined.groupBy("grain", "period_start").agg(
         F.count_if(F.col("_role") == "now").alias("days_sold"), window("n").alias("n"), window("revenue").alias("revenue")
     )
-    price = mean_of("revenue", "n").cast("double").alias("rolling_3m_avg_price")
+    price = fraction("revenue", "n").alias("rolling_3m_avg_price")
     return cells.where("days_sold > 0").select("grain", "period_start", price)
 
 

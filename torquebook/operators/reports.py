@@ -25,6 +25,7 @@ from torquebook.functions.calendar import month_label
 from torquebook.functions.numeric import (
     as_decimal,
     div,
+    fraction,
     growth_pct_rounded,
     mean_of,
     mean_rounded,
@@ -32,7 +33,6 @@ from torquebook.functions.numeric import (
     pct_rounded,
     percent_text,
     ratio_rounded,
-    rate,
     rational_round,
     rounded,
 )
@@ -268,11 +268,11 @@ def market_potential_raw(sales: DataFrame, weights=None, volume_scale=VOLUME_SCA
     g = _potential_inputs(sales).withColumn("_score", _potential_score(weights, volume_scale=volume_scale))
     return g.select(
         "region",
-        mean_of("revenue", "n").cast("double").alias("avg_price"),
+        fraction("revenue", "n").alias("avg_price"),
         F.col("n").alias("volume"),
-        rate("inc", "n").cast("double").alias("incentive_rate"),
-        mean_of("sat_sum", "sat_n").cast("double").alias("avg_satisfaction"),
-        rate("bev", "n").cast("double").alias("bev_rate"),
+        fraction("inc", "n").alias("incentive_rate"),
+        fraction("sat_sum", "sat_n").alias("avg_satisfaction"),
+        fraction("bev", "n").alias("bev_rate"),
         F.col("_score").cast("double").alias("potential_score"),
         F.rank().over(Window.orderBy(F.col("_score").desc_nulls_last())).alias("priority_rank"),
     ).orderBy("priority_rank", "region")

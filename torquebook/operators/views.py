@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from torquebook.functions.calendar import month_label
-from torquebook.functions.numeric import mean_of, rate
+from torquebook.functions.numeric import fraction
 from torquebook.operators.aggregates import metrics
 
 
@@ -28,8 +28,8 @@ def vw_regional_summary(sales: DataFrame) -> DataFrame:
         "customer_segment",
         F.col("n").alias("transactions"),
         F.col("revenue").alias("total_revenue"),
-        mean_of("revenue", "n").cast("double").alias("avg_price"),
-        mean_of("sat_sum", "sat_n").cast("double").alias("avg_satisfaction"),
+        fraction("revenue", "n").alias("avg_price"),
+        fraction("sat_sum", "sat_n").alias("avg_satisfaction"),
         F.col("credits").alias("total_incentives"),
         F.col("dealer").alias("dealer_revenue"),
     )
@@ -48,9 +48,9 @@ def vw_brand_performance(sales: DataFrame) -> DataFrame:
         "region",
         F.col("n").alias("units_sold"),
         F.col("revenue").alias("revenue"),
-        mean_of("revenue", "n").cast("double").alias("avg_price"),
-        mean_of("sat_sum", "sat_n").cast("double").alias("satisfaction"),
-        mean_of("margin_sum", "n").cast("double").alias("avg_margin"),
+        fraction("revenue", "n").alias("avg_price"),
+        fraction("sat_sum", "sat_n").alias("satisfaction"),
+        fraction("margin_sum", "n").alias("avg_margin"),
     )
 
 
@@ -65,9 +65,9 @@ def vw_monthly_trends(sales: DataFrame) -> DataFrame:
         "quarter",
         F.col("n").alias("transactions"),
         F.col("revenue").alias("revenue"),
-        mean_of("revenue", "n").cast("double").alias("avg_price"),
-        rate("bev", "n").cast("double").alias("bev_rate"),
-        mean_of("sat_sum", "sat_n").cast("double").alias("avg_satisfaction"),
+        fraction("revenue", "n").alias("avg_price"),
+        fraction("bev", "n").alias("bev_rate"),
+        fraction("sat_sum", "sat_n").alias("avg_satisfaction"),
     )
 
 
