@@ -30,8 +30,8 @@ def test_scores_round_exactly_in_cells_of_any_size(spark):
             price = rng.choice([rng.randint(1, 2000) * 50, rng.randint(1, 10**5)])
             prior = rng.choice([None, Decimal(n * price), Decimal(n * rng.randint(1, 10**5))])
             cells.append((Decimal(n * price), n, rng.choice([0, n, rng.randint(0, n)]), prior))
-    frame = spark.createDataFrame([(i, *c) for i, c in enumerate(cells)], "i int, r decimal(38,2), n long, used long, prior decimal(38,2)")
-    got = {r.i: r.score for r in frame.select("i", _potential("r", "n", "used", "prior").alias("score")).collect()}
+    frame = spark.createDataFrame([(i, *c) for i, c in enumerate(cells)], "i int, revenue decimal(38,2), n long, inc long, _prior_revenue decimal(38,2)")
+    got = {r.i: r.score for r in frame.select("i", _potential().alias("score")).collect()}
     assert got == {i: _score(*c) for i, c in enumerate(cells)}
 
 

@@ -18,16 +18,12 @@ sales.  Measures of the selected days alone need no calendar.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from decimal import Decimal
-from fractions import Fraction
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from torquebook.functions.numeric import fraction
+from torquebook.functions.numeric import WIDE_INT, as_decimal, fraction
 from torquebook.operators.aggregates import metrics
 from torquebook.operators.regions import join_regions
 
@@ -226,7 +222,7 @@ def _measure(name: str) -> Column:
     if name == "rolling_3m_avg_price":
         return fraction("_roll_revenue", "_roll_n")
     if name == "revenue_potential_score":
-        return _potential("revenue", "n", "inc", "_prior_revenue")
+        return _potential()
     raise ValueError(name)
 
 
@@ -237,23 +233,35 @@ def _growth() -> Column:
     return F.coalesce(F.try_divide(change, F.when(prior != 0, prior.cast("double"))), F.lit(0.0))
 
 
-@F.pandas_udf(DoubleType())
-def _potential(revenue: pd.Series, n: pd.Series, incentives: pd.Series, prior: pd.Series) -> pd.Series:
-    """round((P / 10000) x (1 + G) x (1 + I), 2) for mean price P, growth G and incentive rate I.
+def _whole_part(num: Column, den: Column) -> Column:
+    """Whole part of num / den for whole decimals from 0."""
+    return ((num - num % den) / den).cast(WIDE_INT)
 
-    The score is one fraction of the cell's sums. Its numerator outgrows
-    38-digit decimals in large cells, so it is rounded, half away from zero,
-    with integers of any length. Only totals per cell come here.
-    """
 
-    def score(total: Decimal, rows: int, used: int, before: Decimal | None) -> float:
-        exact = Fraction(total) * int(rows + used) / (10_000 * int(rows) ** 2)
-        if before:
-            exact *= Fraction(total) / Fraction(before)
-        hundredths = int(abs(exact) * 100 + Fraction(1, 2))
-        return (hundredths if exact >= 0 else -hundredths) / 100
+def _potential() -> Column:
+    """round((P / 10000) x (1 + G) x (1 + I), 2) for mean price P, growth G, incentive rate I.
 
-    return pd.Series([score(*cell) for cell in zip(revenue, n, incentives, prior, strict=True)], dtype="float64")
+    With revenue R, rows n, incentive rows i and prior revenue Q this is
+    R^2 (n + i) / (10000 n^2 Q), else R (n + i) / (10000 n^2). Those products
+    outgrow a 38-digit decimal in large cells, so they are built from whole parts
+    and remainders of divisions by n. Cutting what is left of a numerator below 1
+    never moves a quotient across a whole number, so halves are still rounded
+    exactly, for up to 10^17 of revenue in a cell.
+    """
+    cents = [(F.abs(F.col(c)).cast("decimal(34,2)") * F.lit(100).cast("decimal(3,0)")).cast(WIDE_INT) for c in ("revenue", "_prior_revenue")]
+    (r, q), n, i = cents, as_decimal("n", 38), as_decimal("inc", 38)
+    price, rest = _whole_part(r, n), r % n
+    # R (n + i) / n = raised + part / n, and R / n = price + rest / n.
+    raised, part = r + price * i + _whole_part(rest * i, n), (rest * i) % n
+    mixed = price * part + rest * raised
+    tail = (mixed % n) * n + rest * part  # over n^2
+    twice = F.lit(2).cast("decimal(1,0)")
+    squared = twice * (price * raised + _whole_part(mixed, n)).cast("decimal(37,0)") + _whole_part(twice * tail.cast("decimal(37,0)"), n * n)
+    grown = _whole_part(squared + 10_000 * q, 20_000 * q)
+    level = _whole_part(twice * raised.cast("decimal(37,0)") + _whole_part(twice * part.cast("decimal(37,0)"), n) + 10_000 * n, 20_000 * n)
+    with_prior = q.isNotNull() & (q != 0)
+    sign = F.when(F.when(with_prior, F.col("_prior_revenue")).otherwise(F.col("revenue")) < 0, -1.0).otherwise(1.0)
+    return sign * F.when(with_prior, grown).otherwise(level).cast("double") / 100
 
 
 def _single(sales: DataFrame, measure: str, by, filters=None, regions=None) -> DataFrame:
