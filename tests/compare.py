@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("ev_sales", "sales_csv_landing", "sale_parties", "region_ref")
+TABLES = ("ev_sales", "sales_csv_landing", "sales_csv_next", "sale_parties", "region_ref")
 
 
 def duckdb_result(sql: str, tables_dir: str):

@@ -29,11 +29,15 @@ def test_lines_of_a_file_in_several_batches_all_load(spark, sf0001, tmp_path):
     ingest_sales_exports(landing, batch)
     assert _rows(store.fact()) == _rows(batch.fact())
 
-    # A line that comes after its file was loaded stops the stream instead of vanishing.
-    landing.limit(1).write.mode("append").parquet(inbox)
-    for _ in range(2):  # also when it is started again
-        with pytest.raises(Exception, match="arrived after the file was loaded"):
-            run_export_stream(inbox, store, ExportStreamLoader(store))
+    # A line that comes after its file was loaded is loaded too, once, and the stream goes on.
+    line = landing.where("transaction_id like 'EV%'").limit(1).drop("transaction_id", "line_no")
+    line = line.withColumns({"transaction_id": F.lit("EVLATE0001"), "line_no": F.lit(10**6)}).select(*landing.columns)
+    for _ in range(2):
+        line.write.mode("append").parquet(inbox)
+        run_export_stream(inbox, store, ExportStreamLoader(store))
+        assert store.outcomes().where("line_no = 1000000").count() == 1
+    late = store.outcomes().where("line_no = 1000000").first()
+    assert late.added == (late.reasons == [])
 
 
 def test_a_replayed_batch_of_loaded_lines_is_not_late(spark, sf0001, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import GOOD_LINE, landing_frame, sales_frame
 from torquebook.operators import dimensions, quality
-from torquebook.plans.ingest import SalesStore, ingest_sales_exports, load_batch, pending_files
+from torquebook.plans.ingest import SalesStore, ingest_sales_exports, judge_lines, late_files, load_batch, load_next_delivery, pending_files
 from torquebook.sources.exports import load_sales_csv
 from torquebook.sources.tables import default_regions, read_landing, table_path
 
@@ -82,7 +82,7 @@ def test_files_load_in_arrival_order(spark):
             ("a.csv", 4, later, line(transaction_id="ev2000001")),  # keys compare exactly
         ],
     )
-    j = {(r.source_file, r.line_no): (r.accepted, r.reasons) for r in quality.judge_files(lines, fact).collect()}
+    j = {(r.source_file, r.line_no): (r.is_valid, r.reasons) for r in judge_lines(lines, fact).collect()}
     assert j[("b.csv", 2)] == (True, [])
     assert j[("a.csv", 2)] == (False, ["exists"])
     assert j[("a.csv", 3)] == (False, ["exists"])
@@ -129,10 +129,52 @@ def test_load_batch_is_idempotent_before_commit(spark, sf0001, tmp_path):
     landing = read_landing(spark, sf0001)
     store = _store(spark, sf0001, tmp_path)
     first = pending_files(landing, store).orderBy("file_first_landed", "source_file").limit(1)
-    load_batch(landing, store, first, 1)
+    load_batch(landing.join(first, "source_file", "left_semi"), store, 1)
     before = _snapshot(store)
     ingest_sales_exports(landing, store)
     full = _store(spark, sf0001, tmp_path)
     ingest_sales_exports(landing, full)
     assert _snapshot(store) == _snapshot(full)
     assert before[0] != _snapshot(full)[0]
+
+
+def test_a_next_delivery_adds_only_its_new_lines(spark, tmp_path):
+    base = f"{tmp_path}/base"
+    sales_frame(spark).write.parquet(base)
+    store = SalesStore(spark, f"{tmp_path}/store", base)
+    first = landing_frame(
+        spark,
+        [
+            ("a.csv", 2, T0, line(transaction_id="EV2000001")),
+            ("a.csv", 3, T0, line(transaction_id="EV2000002", brand="")),
+            ("b.csv", 2, T0, line(transaction_id="EV2000003")),
+        ],
+    )
+    load_next_delivery(first, store)
+    later = T0 + dt.timedelta(hours=5)
+    following = landing_frame(
+        spark,
+        [
+            ("a.csv", 2, later, line(transaction_id="EV2000009")),  # delivered before, whatever it says now
+            ("a.csv", 4, later, line(transaction_id="EV2000001")),  # its file has that id already
+            ("a.csv", 5, later, line(transaction_id="EV2000002")),  # so has a rejected line
+            ("a.csv", 6, later, line(transaction_id="EV2000003")),  # added from another file
+            ("a.csv", 7, later, line(transaction_id="EV2000004")),
+            ("c.csv", 2, T0, line(transaction_id="EV2000004")),  # landed before the new lines of a.csv
+            ("c.csv", 3, T0, line(transaction_id="")),
+        ],
+    )
+    assert [tuple(r) for r in late_files(first, following).collect()] == [("a.csv", 2, 4, later)]
+    load_next_delivery(following, store)
+    got = {(r.source_file, r.line_no): r.reasons for r in store.outcomes().where("batch_id = 2").collect()}
+    assert got == {
+        ("a.csv", 4): ["duplicate_key"],
+        ("a.csv", 5): ["duplicate_key"],
+        ("a.csv", 6): ["exists"],
+        ("a.csv", 7): ["exists"],
+        ("c.csv", 2): [],
+        ("c.csv", 3): ["missing"],
+    }
+    before = _snapshot(store)
+    load_next_delivery(following, store)
+    assert _snapshot(store) == before and store.last_batch() == 2

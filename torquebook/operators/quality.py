@@ -16,10 +16,11 @@ explained.  Reasons:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from torquebook.schema import EXPORT_FIELDS, TEXT_LIMITS
+from torquebook.sources.exports import load_sales_csv
 
 OPTIONAL_FIELDS = ("satisfaction_score", "federal_tax_credit")
 
@@ -28,14 +29,11 @@ def _reason(cond, name):
     return F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
 
 
-def validate_sales(typed: DataFrame, limits=None) -> DataFrame:
-    """Give every typed line its sorted reasons and ``is_valid``.
+KEY = ["source_file", "transaction_id"]
 
-    Keeps all columns of ``typed`` and adds ``reasons`` and ``is_valid``.
-    Duplicate keys are found with a grouped count per (file, id) joined back
-    to the lines; the count absorbs skew map-side and the join is on the
-    same keys.
-    """
+
+def check_fields(typed: DataFrame, limits=None) -> DataFrame:
+    """Add the sorted ``reasons`` that a typed line shows by itself, without looking at other lines."""
     limits = dict(TEXT_LIMITS, **(limits or {}))
     required = [f for f in EXPORT_FIELDS if f not in OPTIONAL_FIELDS]
     errors = F.col("parse_errors")
@@ -50,108 +48,74 @@ def validate_sales(typed: DataFrame, limits=None) -> DataFrame:
         too_long = too_long | (F.length(F.col(f)) > limit)
     rating = F.col("satisfaction_score")
     bad_rating = rating.isNotNull() & ((rating < F.lit(1).cast("decimal(3,1)")) | (rating > F.lit(5).cast("decimal(3,1)")))
-
-    repeated = (
-        typed.where(F.col("transaction_id").isNotNull())
-        .groupBy("source_file", "transaction_id")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select("source_file", "transaction_id", F.lit(True).alias("_repeated"))
-    )
-    # Lines without an id cannot repeat one; keeping them out of the join
-    # stops a mass of empty ids from landing in a single join partition.
-    with_id = typed.where(F.col("transaction_id").isNotNull()).join(repeated, ["source_file", "transaction_id"], "left")
-    without_id = typed.where(F.col("transaction_id").isNull()).withColumn("_repeated", F.lit(None).cast("boolean"))
-    flagged = with_id.unionByName(without_id)
-    reasons = F.array_sort(
-        F.filter(
-            F.array(
-                _reason(F.size(errors) > 0, "parse"),
-                _reason(missing, "missing"),
-                _reason(too_long, "length"),
-                _reason(bad_rating, "rating"),
-                _reason(F.col("_repeated"), "duplicate_key"),
-            ),
-            lambda x: x.isNotNull(),
-        )
-    )
-    return (
-        flagged.withColumn("reasons", reasons)
-        .withColumn("is_valid", F.size("reasons") == 0)
-        .drop("_repeated")
-    )
+    found = [_reason(too_long, "length"), _reason(missing, "missing"), _reason(F.size(errors) > 0, "parse"), _reason(bad_rating, "rating")]
+    return typed.withColumn("reasons", F.filter(F.array(*found), lambda x: x.isNotNull()))
 
 
-def split_verdicts(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid lines, rejected lines with their reasons)."""
-    return judged.where(F.col("is_valid")), judged.where(~F.col("is_valid"))
+def repeated_keys(lines: DataFrame) -> DataFrame:
+    """Ids that several lines of one file have, as rejections; missing ids repeat nothing."""
+    counts = lines.where(F.col("transaction_id").isNotNull()).groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies"))
+    return counts.where("copies > 1").select(*KEY, F.lit("duplicate_key").alias("reason"))
 
 
-def judge_lines(lines: DataFrame, limits=None) -> DataFrame:
-    """Type and validate export lines, adding each file's load-order key.
+def apply_rejections(checked: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Add each line's rejection by its id, if any, to its reasons, and ``is_valid``.
 
-    ``lines`` holds ``source_file, line_no, landed_at`` and the 19 text
-    fields.  The result holds the typed fields, ``raw_fields`` (the original
-    text, for quarantine), ``file_first_landed``, ``reasons`` and ``is_valid``.
+    ``rejected`` has one ``reason`` per file and id. It is the exception, so it
+    is usually small enough for Spark to send it to the lines.
     """
-    from torquebook.sources.exports import load_sales_csv
+    reasons = F.when(F.col("reason").isNotNull(), F.array_sort(F.array_append("reasons", F.col("reason")))).otherwise(F.col("reasons"))
+    joined = checked.join(rejected, KEY, "left").withColumn("reasons", reasons).drop("reason")
+    return joined.withColumn("is_valid", F.size("reasons") == 0)
 
-    order = lines.groupBy("source_file").agg(F.min("landed_at").alias("file_first_landed"))
-    with_raw = lines.withColumn("raw_fields", F.struct(*EXPORT_FIELDS))
-    typed = load_sales_csv(with_raw, keep=("landed_at", "raw_fields"))
-    return validate_sales(typed, limits).join(order, "source_file")
 
+def validate_sales(typed: DataFrame, limits=None) -> DataFrame:
+    """Give every typed line its sorted reasons and ``is_valid``; keeps all columns of ``typed``."""
+    return apply_rejections(check_fields(typed, limits), repeated_keys(typed))
 
-def resolve_existing(judged: DataFrame, existing_ids: DataFrame, broadcast_new_ids: bool = False) -> DataFrame:
-    """Apply the ``exists`` rule to validated lines of files loaded in order.
 
-    Files load in order of their earliest ``landed_at``, then name.  A valid
-    line is accepted when its id is not in ``existing_ids`` and no earlier
-    file has a valid line with the same id; otherwise it is rejected with
-    ``exists``.  Because a file's valid ids are unique within it, this
-    sequential rule is a set computation: the first file (in load order)
-    holding a valid line for a new id wins.
+def check_lines(lines: DataFrame, limits=None) -> DataFrame:
+    """Type export lines and add the reasons that each shows by itself.
 
-    With ``broadcast_new_ids`` (for a batch whose valid-line count the caller
-    has checked) the batch's ids are broadcast into the scan of
-    ``existing_ids``, so the fact's ids are probed in place and never
-    shuffled; otherwise both sides are shuffled on the id.
+    ``lines`` holds ``source_file, line_no, landed_at`` and the 19 text
+    fields. The result also keeps ``raw_fields``, the original text for
+    quarantine. No row is shuffled, so a job can write the result once and
+    settle ids on it.
     """
-    file_key = F.struct("file_first_landed", "source_file")
-    valid = F.col("is_valid")
-    # The fact's ids that occur among the batch's valid lines: a semi join,
-    # so the fact needs no distinct pass and the (small) hit list is deduplicated.
-    batch_ids = judged.where(valid).select("transaction_id")
-    ids = existing_ids.select("transaction_id")
-    if broadcast_new_ids:
-        batch_ids = F.broadcast(batch_ids.distinct())
-    hits = ids.join(batch_ids, "transaction_id", "left_semi").distinct().withColumn("_known", F.lit(True))
-    # Only valid lines take part in the id joins; rejected lines (however many
-    # copies of one line a file holds) skip both shuffles and rejoin by union.
-    flagged = judged.where(valid).join(hits, "transaction_id", "left")
-    fresh = valid & F.col("_known").isNull()
-    winners = flagged.where(fresh).groupBy("transaction_id").agg(F.min(file_key).alias("_first_file"))
-    resolved = flagged.join(winners, "transaction_id", "left").unionByName(
-        judged.where(~valid | valid.isNull())
-        .withColumn("_known", F.lit(None).cast("boolean"))
-        .withColumn("_first_file", F.lit(None).cast(winners.schema["_first_file"].dataType))
-    )
-    accepted = F.coalesce(fresh & (file_key == F.col("_first_file")), F.lit(False))
-    return (
-        resolved.withColumn("accepted", accepted)
-        .withColumn("reasons", F.when(valid & ~F.col("accepted"), F.array(F.lit("exists"))).otherwise(F.col("reasons")))
-        .withColumn("is_valid", F.col("accepted"))
-        .drop("_known", "_first_file")
-    )
+    with_raw = lines.withColumn("raw_fields", F.struct(*EXPORT_FIELDS))
+    return check_fields(load_sales_csv(with_raw, keep=("landed_at", "raw_fields")), limits).drop("parse_errors")
+
 
+def rejected_keys(checked: DataFrame, existing_ids: DataFrame, earlier: DataFrame | None = None, broadcast_new_ids: bool = False) -> DataFrame:
+    """Ids that lines of files loaded in order must not have: one ``reason`` per file and id.
 
-def judge_files(lines: DataFrame, existing_ids: DataFrame, limits=None) -> DataFrame:
-    """Final verdict of every export line when the files load in order.
+    Files load in order of their earliest ``landed_at``, then name. An id on
+    several lines of a file is ``duplicate_key``; ``earlier`` holds lines that
+    were judged when part of the file was loaded before, which count too. A
+    valid line is ``exists`` when its id is in ``existing_ids`` or an earlier
+    file has a valid line with it. Because a file's valid ids are unique within
+    it, this sequential rule is a set computation: the first holder of an id
+    wins, and the stored fact comes before all files.
 
-    Combines ``judge_lines`` and ``resolve_existing``; ``accepted`` lines are
-    exactly the new fact rows.
+    Only file, id and arrival are read and shuffled. With ``broadcast_new_ids``
+    (for a batch whose size the caller has checked) the batch's ids are sent
+    into the scan of ``existing_ids``, so that the fact's ids stay in place.
     """
-    return resolve_existing(judge_lines(lines, limits), existing_ids)
+    lines = checked.select(*KEY, F.lit(1).alias("new"), (F.size("reasons") == 0).alias("clean"))
+    if earlier is not None:
+        lines = lines.unionByName(earlier.select(*KEY, F.lit(0).alias("new"), F.lit(False).alias("clean")))
+    keys = lines.where(F.col("transaction_id").isNotNull()).groupBy(*KEY)
+    keys = keys.agg(F.count(F.lit(1)).alias("copies"), F.sum("new").alias("new"), F.bool_or("clean").alias("clean")).where("new > 0")
+    arrivals = checked.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    holders = keys.where("copies = 1 and clean").join(arrivals, "source_file").select("transaction_id", F.struct("landed_at", "source_file").alias("holder"))
+    new_ids = holders.select("transaction_id")
+    known = existing_ids.select("transaction_id").join(F.broadcast(new_ids.distinct()) if broadcast_new_ids else new_ids, "transaction_id", "left_semi")
+    no_file = F.struct(F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("string").alias("source_file"))
+    stored = known.distinct().select("transaction_id", no_file.alias("holder"))
+    contested = holders.unionByName(stored).groupBy("transaction_id").agg(F.min("holder").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    late = holders.join(contested, "transaction_id").where(~F.col("holder.source_file").eqNullSafe(F.col("first.source_file")))
+    exists = late.select(F.col("holder.source_file").alias("source_file"), "transaction_id", F.lit("exists").alias("reason"))
+    return keys.where("copies > 1").select(*KEY, F.lit("duplicate_key").alias("reason")).unionByName(exists)
 
 
 def rejection_summary(judged: DataFrame) -> DataFrame:
@@ -162,8 +126,7 @@ def rejection_summary(judged: DataFrame) -> DataFrame:
     """
     totals = judged.groupBy("source_file").agg(F.count(F.lit(1)).alias("total_lines"))
     per_reason = (
-        judged.where(~F.col("accepted"))
-        .select("source_file", F.explode("reasons").alias("reason"))
+        judged.select("source_file", F.explode("reasons").alias("reason"))
         .groupBy("source_file", "reason")
         .agg(F.count(F.lit(1)).alias("rejected_lines"))
     )

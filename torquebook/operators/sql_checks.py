@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file beside the operators states one query's result in
 DuckDB SQL over the tables registered as views under their names
-(``ev_sales``, ``sales_csv_landing``, ``region_ref``).  Tests run them and
+(``ev_sales``, ``sales_csv_landing``, ``sales_csv_next``, ``region_ref``).  Tests run them and
 compare with the Spark results; they are never part of a Spark plan.
 """
 

@@ -27,6 +27,7 @@ from torquebook.operators import (
 from torquebook.plans import ingest as ingest_job
 from torquebook.plans import warehouse
 from torquebook.streaming import exports as streams
+from torquebook.schema import LANDING_SCHEMA
 from torquebook.session import fresh_dir, stage
 from torquebook.sources import exports
 from torquebook.sources.tables import read_landing, read_parties, read_regions, read_sales, table_path
@@ -48,19 +49,18 @@ def load_sales_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    judged = quality.validate_sales(exports.load_sales_csv(read_landing(spark, tables_dir)))
+    checked = quality.check_fields(exports.load_sales_csv(read_landing(spark, tables_dir)))
+    checked = stage(checked.select("source_file", "line_no", "transaction_id", "reasons"), "checked-lines")
+    judged = quality.apply_rejections(checked, quality.repeated_keys(checked))
     return judged.select("source_file", "line_no", "transaction_id", "is_valid", "reasons")
 
 
-def _judged_files(spark, tables_dir):
-    """Verdicts of all landed lines, written once: each caller reads them more than once."""
-    staged = stage(quality.judge_lines(read_landing(spark, tables_dir)), "judged-lines")
-    return stage(quality.resolve_existing(staged, _sales(spark, tables_dir)), "verdicts")
+def _judged_lines(spark, tables_dir):
+    return ingest_job.judge_lines(read_landing(spark, tables_dir), _sales(spark, tables_dir))
 
 
 def merge_new_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accepted = _judged_files(spark, tables_dir).where(F.col("accepted"))
-    return accepted.select(
+    return _judged_lines(spark, tables_dir).where("is_valid").select(
         "transaction_id",
         "source_file",
         "line_no",
@@ -76,11 +76,11 @@ def merge_new_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.rejection_summary(_judged_files(spark, tables_dir))
+    return quality.rejection_summary(_judged_lines(spark, tables_dir))
 
 
 def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    added = _judged_files(spark, tables_dir).where(F.col("accepted"))
+    added = _judged_lines(spark, tables_dir).where("is_valid")
     return quality.restated_months(_sales(spark, tables_dir), added)
 
 
@@ -89,6 +89,28 @@ def ingest_sales_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_job.ingest_sales_exports(read_landing(spark, tables_dir), store)
 
 
+def _next_lines(spark, tables_dir):
+    return spark.read.schema(LANDING_SCHEMA).parquet(table_path(tables_dir, "sales_csv_next"))
+
+
+def load_next_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed exports, then what landed afterwards; one row per line of the second load."""
+    store = ingest_job.SalesStore(spark, fresh_dir(spark, "deliveries"), table_path(tables_dir, "ev_sales"))
+    first = read_landing(spark, tables_dir)
+    ingest_job.ingest_sales_exports(first, store)
+    before = store.last_batch()
+    ingest_job.load_next_delivery(_next_lines(spark, tables_dir), store)
+    late = F.col("earlier_file").isNotNull().alias("late")
+    earlier = store.load_log().where(F.col("batch_id") <= before).select(F.col("source_file").alias("earlier_file")).distinct()
+    lines = store.outcomes().where(F.col("batch_id") > before)
+    joined = lines.join(earlier, F.col("source_file") == F.col("earlier_file"), "left")
+    return joined.select("source_file", "line_no", "transaction_id", "sale_date", "brand", "sale_price_usd", late, "added", "reasons")
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_job.late_files(read_landing(spark, tables_dir), _next_lines(spark, tables_dir))
+
+
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.date_dimension(_sales(spark, tables_dir))
 

@@ -10,16 +10,17 @@ Export lines are read as a stream.  Each micro-batch is handled by
    prefix of the load order (earliest arrival, then name), so a file never
    overtakes an earlier, still incomplete one;
 3. those files are judged and published exactly like the batch load
-   (``plans.ingest.load_batch``), which makes a replayed epoch a no-op;
-4. summary states (headline figures, monthly trends) catch up on every
-   committed load batch they have not seen, so they survive a stop between
+   (``plans.ingest.load_next_delivery``), which skips lines that are loaded, so
+   a replayed epoch changes nothing;
+4. summary states (headline figures after each file, monthly trends) catch up on
+   every committed load batch they have not seen, so they survive a stop between
    the load commit and their own update.
 
 A backlog (``available_now``) is only buffered while it is read and then loaded
 by ``flush``, so the order in which lines arrive does not matter.  A stream that
-runs on decides by arrival times.  Should a line still arrive after its file was
-loaded, the stream stops with an error and keeps the line in its buffer; started
-again, it stops again.
+runs on decides by arrival times.  Should further lines of a file arrive after it
+was loaded, they are loaded as a later part of that file; the load log then lists
+the file once more.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from torquebook.operators.aggregates import metrics
 from torquebook.operators.reports import KPI_COMPONENTS, format_kpis, kpi_components
-from torquebook.plans.ingest import SalesStore, load_batch, refresh_date_dimension
-from torquebook.schema import EXPORT_FIELDS, LANDING_SCHEMA
+from torquebook.plans.ingest import SalesStore, load_next_delivery
+from torquebook.schema import LANDING_SCHEMA
 
 
 class ExportStreamLoader:
@@ -85,58 +87,28 @@ class ExportStreamLoader:
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         path = self.store.path(f"stream_buffer/epoch={epoch_id}")
         batch.select(*LANDING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
-        late = self._late_file(path)
-        if late is not None:
-            raise RuntimeError(f"lines of {late} arrived after the file was loaded; they are kept in {path}")
         if not self.backlog:
             self._load_ready(final=False, epoch_id=epoch_id)
 
-    def _late_file(self, path: str) -> str | None:
-        """A loaded file with more buffered copies of a line than its load has judged, if ``path`` adds to one.
-
-        A replayed epoch may hold lines that were loaded before the stop;
-        those are as many as were judged.
-        """
-        spark = self.store.spark
-        arrived = spark.read.schema(LANDING_SCHEMA).parquet(path).select("source_file").distinct()
-        loaded = self.store.load_log().join(arrived, "source_file", "left_semi")
-        batches = [r[0] for r in loaded.select("batch_id").distinct().collect()]
-        if not batches:
-            return None
-        line = ["source_file", "line_no", "landed_at", "raw_fields"]
-        buffered = spark.read.schema(LANDING_SCHEMA).parquet(self.store.path("stream_buffer"))
-        copies = buffered.withColumn("raw_fields", F.struct(*EXPORT_FIELDS)).select(*line, F.lit(1).alias("n"))
-        for b in batches:
-            judged = spark.read.parquet(self.store.path(f"staging/verdicts_batch_id={b}"))
-            copies = copies.unionByName(judged.select(*line, F.lit(-1).alias("n")))
-        copies = copies.join(loaded.select("source_file"), "source_file", "left_semi")
-        row = copies.groupBy(line).agg(F.sum("n").alias("n")).where("n > 0").first()
-        return None if row is None else row["source_file"]
-
     def flush(self) -> None:
-        """Load every buffered file that is not loaded yet (end of stream)."""
+        """Load every buffered line that is not loaded yet (end of stream)."""
         self._load_ready(final=True)
-        refresh_date_dimension(self.store)
 
     def _load_ready(self, final: bool, epoch_id: int | None = None) -> None:
         buffered = self._buffer()
         if buffered is not None:
-            files = buffered.groupBy("source_file").agg(
-                F.min("landed_at").alias("file_first_landed"), F.max("landed_at").alias("_last")
-            )
-            files = files.join(self.store.load_log().select("source_file"), "source_file", "left_anti")
+            ready = buffered
             if not final:
+                loaded = self.store.load_log().select("source_file").distinct()
+                files = buffered.groupBy("source_file").agg(
+                    F.min("landed_at").alias("file_first_landed"), F.max("landed_at").alias("_last")
+                )
                 horizon = F.max("_last").over(Window.partitionBy()) - F.expr(f"INTERVAL {self.lateness_minutes} MINUTES")
+                files = files.withColumn("_complete", F.col("_last") <= horizon)
                 order = Window.orderBy("file_first_landed", "source_file").rowsBetween(Window.unboundedPreceding, 0)
-                files = (
-                    files.withColumn("_complete", F.col("_last") <= horizon)
-                    .withColumn("_prefix", F.min(F.col("_complete").cast("int")).over(order) == 1)
-                    .where("_prefix")
-                )
-            files = files.select("source_file", "file_first_landed")
-            if files.limit(1).count() > 0:
-                batches = self.store.committed_batches()
-                load_batch(buffered, self.store, files, (max(batches) + 1) if batches else 1, self.limits)
+                waiting = files.join(loaded, "source_file", "left_anti").withColumn("_prefix", F.min(F.col("_complete").cast("int")).over(order) == 1)
+                ready = buffered.join(waiting.where("not _prefix").select("source_file"), "source_file", "left_anti")
+            load_next_delivery(ready, self.store, self.limits)
             self._advance_low_epoch(buffered, epoch_id)
         for update in self.states:
             update(self.store)
@@ -183,7 +155,7 @@ def run_export_stream(
 
 def _missing_batches(store: SalesStore, part: str) -> tuple[list[int], int | None]:
     """Committed load batches not yet folded into a state, and the last one that is."""
-    committed = sorted(store.committed_batches())
+    committed = range(1, store.last_batch() + 1)
     try:
         done = sorted(
             r[0] for r in store.spark.read.parquet(store.path(part)).select("batch_id").distinct().collect()
@@ -195,29 +167,44 @@ def _missing_batches(store: SalesStore, part: str) -> tuple[list[int], int | Non
 
 
 def _accepted_lines(store: SalesStore, batch_id: int) -> DataFrame:
-    verdicts = store.spark.read.parquet(store.path(f"staging/verdicts_batch_id={batch_id}"))
-    return verdicts.where(F.col("accepted"))
+    return store.added_lines().where(F.col("batch_id") == batch_id)
 
 
 def update_kpi_state(store: SalesStore) -> None:
-    """Fold each new load batch into the running headline-figure components.
+    """Fold each new load batch into the headline-figure components, file by file.
 
-    The components are sums and counts, so batch N's state is batch N-1's
-    plus the sums of N's accepted lines; the fact is read once, at the start.
+    The components are sums and counts, so the state after a file is the state
+    before it plus the file's own sums. Each batch adds one row per file, in
+    load order; the fact is read once, at the start.
     """
     missing, last = _missing_batches(store, "kpi_state")
     spark = store.spark
+    file = ["file_first_landed", "source_file"]
     if last is None:
         # State 0: the stored fact before any load batch.
-        kpi_components(_base_fact(store)).write.mode("overwrite").parquet(store.path("kpi_state/batch_id=0"))
+        no_file = [F.lit(None).cast("timestamp").alias(file[0]), F.lit(None).cast("string").alias(file[1]), F.lit(0).alias("file_no")]
+        kpi_components(_base_fact(store)).select(*no_file, *KPI_COMPONENTS).write.mode("overwrite").parquet(store.path("kpi_state/batch_id=0"))
         last = 0
-    prev = spark.read.parquet(store.path(f"kpi_state/batch_id={last}"))
     for b in missing:
-        delta = kpi_components(_accepted_lines(store, b))
-        nxt = prev.unionByName(delta).agg(*[F.sum(c).alias(c) for c in KPI_COMPONENTS])
-        path = store.path(f"kpi_state/batch_id={b}")
-        nxt.write.mode("overwrite").parquet(path)
-        prev = spark.read.parquet(path)
+        before = _last_state(store, last)
+        sums = _accepted_lines(store, b).groupBy("source_file").agg(*metrics(*KPI_COMPONENTS))
+        files = store.load_log().where(F.col("batch_id") == b).select(*file).join(sums, "source_file", "left")
+        # The state before the batch comes first, since it has no file.
+        steps = before.select(*file, *KPI_COMPONENTS).unionByName(files)
+        order = Window.orderBy(*file)
+        running = order.rowsBetween(Window.unboundedPreceding, 0)
+        kinds = {f.name: f.dataType for f in before.schema.fields}
+        totals = [F.sum(c).over(running).cast(kinds[c]).alias(c) for c in KPI_COMPONENTS]
+        numbered = steps.select(*file, (F.row_number().over(order) - 1).alias("file_no"), *totals).where("file_no > 0")
+        numbered.write.mode("overwrite").parquet(store.path(f"kpi_state/batch_id={b}"))
+        last = b
+
+
+def _last_state(store: SalesStore, batch_id: int) -> DataFrame:
+    """The KPI components after the last file of a batch, without file."""
+    states = store.spark.read.parquet(store.path(f"kpi_state/batch_id={batch_id}"))
+    last = states.orderBy(F.desc("file_no")).limit(1)
+    return last.withColumns({c: F.lit(None).cast(states.schema[c].dataType) for c in ("file_first_landed", "source_file")})
 
 
 def _base_fact(store: SalesStore) -> DataFrame:
@@ -231,7 +218,7 @@ def current_kpis(store: SalesStore) -> DataFrame:
     _, last = _missing_batches(store, "kpi_state")
     if last is None:
         return format_kpis(kpi_components(store.fact()))
-    return format_kpis(store.spark.read.parquet(store.path(f"kpi_state/batch_id={last}")))
+    return format_kpis(_last_state(store, last))
 
 
 def update_monthly_state(store: SalesStore) -> None:
