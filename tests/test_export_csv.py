@@ -3,9 +3,15 @@ a file is read as many splits."""
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 import tempfile
 
+import pytest
+
+from tests.fixtures import GOOD_LINE, sales_frame
+from torquebook.plans.ingest import SalesStore, load_csv_folder
 from torquebook.schema import EXPORT_FIELDS
 from torquebook.sources.exports import read_export_csv
 
@@ -47,3 +53,50 @@ def test_line_numbers_survive_file_splits(spark):
         assert fields[0] == f"{key[0]}:{key[1]}"
         want = [None if v == "" else v for v in expected[key]]
         assert fields == want
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_breaks_and_blank_lines_across_splits(spark, tmp_path, end):
+    rng = random.Random(9)
+    expected = {}
+    for name in ("a b+c.csv", "sub/d.csv"):
+        os.makedirs(tmp_path / "in" / "sub", exist_ok=True)
+        with open(tmp_path / "in" / name, "w", newline="") as out:
+            writer = csv.writer(out, lineterminator=end)
+            writer.writerow(EXPORT_FIELDS)
+            for number in range(2, 600):
+                if rng.random() < 0.1:
+                    out.write(end)  # a blank line counts
+                    continue
+                # Made-up fields, some with line breaks, quotes and commas, longer than a split.
+                odd = ['x "y" z', "a,b", "one\ntwo", "\n\n", '"', " blank ", "é\n" * 300]
+                fields = [rng.choice(odd) if rng.random() < 0.1 else f"v{number}" for _ in EXPORT_FIELDS]
+                writer.writerow(fields)
+                expected[name, number] = fields
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        rows = read_export_csv(spark, f"{tmp_path}/in").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {("a b+c.csv" if "b+c" in r.source_file else "sub/d.csv", r.line_no): [r[f] for f in EXPORT_FIELDS] for r in rows}
+    assert len(rows) == len(expected) and got == expected
+
+
+def test_a_folder_loads_once_in_order_of_names(spark, tmp_path):
+    sales_frame(spark).write.parquet(f"{tmp_path}/base")
+    store = SalesStore(spark, f"{tmp_path}/store", f"{tmp_path}/base")
+    os.makedirs(tmp_path / "ex port")
+    for name, ids in {"b+1.csv": ["EV3000001", "EV3000002"], "a%20.csv": ["EV3000001", "EV0000001", ""]}.items():
+        with open(tmp_path / "ex port" / name, "w", newline="") as out:
+            csv.writer(out).writerows([EXPORT_FIELDS, *[[dict(GOOD_LINE, transaction_id=i).get(f) for f in EXPORT_FIELDS] for i in ids]])
+    want = {
+        ("a%20.csv", 2): (True, []),
+        ("a%20.csv", 3): (False, ["exists"]),
+        ("a%20.csv", 4): (False, ["missing"]),
+        ("b+1.csv", 2): (False, ["exists"]),
+        ("b+1.csv", 3): (True, []),
+    }
+    for _ in range(2):
+        outcomes = load_csv_folder(f"{tmp_path}/ex port", store)
+        assert {(r.source_file, r.line_no): (r.added, r.reasons) for r in outcomes.collect()} == want
+        assert store.fact().count() == 10 and store.last_batch() == 1

@@ -19,6 +19,7 @@ batch.  Existing fact rows are never updated or removed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from torquebook.operators.dimensions import date_dimension
 from torquebook.operators.quality import apply_rejections, check_lines, rejected_keys
 from torquebook.schema import EXPORT_FIELDS, FACT_COLUMNS, FACT_SCHEMA
 from torquebook.session import stage
-from torquebook.sources.exports import load_sales_csv
+from torquebook.sources.exports import load_sales_csv, read_export_csv
 from torquebook.sources.tables import scan_sales
 
 LOG_SCHEMA = T.StructType(
@@ -230,6 +231,22 @@ def load_next_delivery(lines: DataFrame, store: SalesStore, limits=None) -> None
         refresh_date_dimension(store)
 
 
+def load_csv_folder(folder: str, store: SalesStore, limits=None) -> DataFrame:
+    """Load the export files in a folder, in order of their names; files loaded before are skipped.
+
+    ``source_file`` is a file's path within the folder. Returns the outcome of
+    every loaded line (see ``SalesStore.outcomes``).
+    """
+    top = urlparse(folder).path.rstrip("/")
+    path = F.parse_url("source_file", F.lit("PATH"))
+    # A plus sign is no escape in a path, unlike in the query part that url_decode is made for.
+    name = F.url_decode(F.replace(F.substr(path, F.lit(len(quote(top)) + 2)), F.lit("+"), F.lit("%2B")))
+    landed = read_export_csv(store.spark, folder).withColumn("source_file", name)
+    # All files count as landed at once, so that their names decide the order.
+    ingest_sales_exports(landed.withColumn("landed_at", F.timestamp_seconds(F.lit(0))), store, limits=limits)
+    return store.outcomes()
+
+
 def late_files(loaded: DataFrame, lines: DataFrame) -> DataFrame:
     """Files that got further ``lines`` after they were ``loaded``, with the number of lines.
 

@@ -83,41 +83,49 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read export files into the landing shape (file, line number, 19 text fields).
 
     Fields are read by position as text (no inference, no header matching).
-    Line numbers count the header as line 1 and follow the order of lines in
-    each file.
-
-    A large file is read as several splits in parallel. The rows of a split
-    keep file order and get consecutive ids within their task, so a line's
-    number is the count of lines in the file's earlier splits plus its place
-    in its own split. Only the per-split counts (one row per split) are
-    prefix-summed, so a file is never gathered into one task.
+    Fields that hold a comma, quote or line break are quoted, with inner quotes
+    doubled. The header is line 1. Blank lines count but hold no data; a line
+    break inside quotes starts no new line. Lines end in a line feed, with or
+    without a carriage return.
+
+    A large file is read as several splits in parallel, and a split may begin
+    inside quotes. So lines are counted for both cases, within each split; the
+    quotes of a file's earlier splits then tell which count holds. No task holds
+    more than a split, and only one row per split is summed over a file. A quote
+    that is never closed takes the lines up to the next quote into its field.
     """
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in EXPORT_FIELDS])
     raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
+        .text(path)
         .select(
-            "*",
+            "value",
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_order"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2).alias("odd"),
         )
     )
-    splits = raw.groupBy("source_file", "_split").agg(
-        F.count(F.lit(1)).alias("_lines"), F.min("_order").alias("_first")
-    )
-    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "source_file", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
-    )
-    numbered = raw.join(offsets, ["source_file", "_split"])
-    return numbered.select(
-        "source_file",
-        (F.col("_before") + (F.col("_order") - F.col("_first")) + 2).cast("bigint").alias("line_no"),
-        "landed_at",
-        *EXPORT_FIELDS,
-    )
+    split = ["source_file", "split"]
+    so_far = Window.partitionBy(*split).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    # 1 if the line starts inside quotes, provided that its split starts outside; a line starts a record if it starts outside.
+    inside = raw.withColumn("inside", (F.sum("odd").over(so_far) - F.col("odd")) % 2)
+    counted = inside.withColumns({"starts": F.sum(1 - F.col("inside")).over(so_far), "starts_if_inside": F.sum("inside").over(so_far)})
+    sums = counted.groupBy(*split).agg(F.sum("odd").alias("odd"), F.max("starts").alias("starts"), F.max("starts_if_inside").alias("starts_if_inside"))
+    earlier = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    opened = sums.withColumn("opened", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
+    own = F.when(F.col("opened") == 0, F.col("starts")).otherwise(F.col("starts_if_inside"))
+    begins = opened.select(*split, "opened", F.coalesce(F.sum(own).over(earlier), F.lit(0)).alias("before"))
+
+    lines = counted.join(begins, split).withColumn("continued", F.col("inside") != F.col("opened"))
+    number = F.col("before") + F.when(F.col("opened") == 0, F.col("starts")).otherwise(F.col("starts_if_inside"))
+    numbered = lines.select("source_file", number.alias("line_no"), "landed_at", "split", "place", "value", (F.col("continued") | (F.col("odd") == 1)).alias("part"))
+    whole = numbered.where("not part").select("source_file", "line_no", "landed_at", "value")
+    parts = F.sort_array(F.collect_list(F.struct("split", "place", "value")))
+    joined = numbered.where("part").groupBy("source_file", "line_no").agg(F.first("landed_at").alias("landed_at"), F.array_join(parts["value"], "\n").alias("value"))
+    records = whole.unionByName(joined).withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in EXPORT_FIELDS])
+    fields = F.from_csv("value", schema.simpleString()[7:-1].replace(":", " "), {"escape": '"'})
+    data = records.where((F.col("line_no") > 1) & (F.col("value") != "")).withColumn("fields", fields)
+    return data.select("source_file", "line_no", "landed_at", "fields.*")
