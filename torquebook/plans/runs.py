@@ -18,6 +18,7 @@ from torquebook.operators import (
     competition,
     dashboards,
     dimensions,
+    forecast,
     lifecycle,
     measures,
     quality,
@@ -25,7 +26,7 @@ from torquebook.operators import (
     views,
 )
 from torquebook.plans import ingest as ingest_job
-from torquebook.plans import warehouse
+from torquebook.plans import versions, warehouse
 from torquebook.streaming import exports as streams
 from torquebook.schema import LANDING_SCHEMA
 from torquebook.session import fresh_dir, stage
@@ -111,6 +112,26 @@ def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_job.late_files(read_landing(spark, tables_dir), _next_lines(spark, tables_dir))
 
 
+def _versions(spark, tables_dir, purpose):
+    return versions.VersionedSales(spark, fresh_dir(spark, purpose), table_path(tables_dir, "ev_sales"))
+
+
+def correct_stored_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _versions(spark, tables_dir, "corrected")
+    versions.correct_sales(store, read_landing(spark, tables_dir))
+    return versions.corrected_fact(store)
+
+
+def repair_stored_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _versions(spark, tables_dir, "repaired")
+    versions.repair_sales(store, read_regions(spark, tables_dir))
+    return versions.repaired_fact(store)
+
+
+def bev_adoption_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.bev_adoption_forecast(_sales(spark, tables_dir))
+
+
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.date_dimension(_sales(spark, tables_dir))
 
