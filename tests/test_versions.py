@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import EIGHT_SALES, GOOD_LINE, landing_frame, sales_frame
+from torquebook.plans.layout import FILTERED, compact_sales
 from torquebook.plans.versions import VersionedSales, correct_sales, corrected_fact, repair_sales, repaired_fact
-from torquebook.sources.tables import default_regions
+from torquebook.schema import FACT_COLUMNS
+from torquebook.sources.tables import default_regions, table_path
 
 T0 = dt.datetime(2025, 1, 6, 3, 0, 0)
 
@@ -76,3 +79,17 @@ def test_repairs_use_the_reference_and_the_most_frequent_spelling(spark, tmp_pat
         5: ("Calif.", "X", ["year", "quarter", "month", "net_price_usd"]),
     }
     assert repair_sales(store, regions) == 0
+
+
+def test_filters_on_any_column_skip_files_of_a_compacted_fact(spark, sf001, tmp_path):
+    store = VersionedSales(spark, str(tmp_path), table_path(sf001, "ev_sales"))
+    before = store.read()
+    assert compact_sales(store) == len(before.inputFiles())
+    assert sorted(map(str, store.read().collect())) == sorted(map(str, before.collect()))
+    ranges = [pq.ParquetFile(f.removeprefix("file:")).metadata.row_group(0) for f in store.files()]
+    for column in FILTERED:
+        at = FACT_COLUMNS.index(column)
+        limits = [(r.column(at).statistics.min, r.column(at).statistics.max) for r in ranges]
+        values = [r[0] for r in before.select(column).distinct().collect()]
+        read = [sum(low <= v <= high for low, high in limits) / len(limits) for v in values]
+        assert sum(read) / len(read) < 0.75, column

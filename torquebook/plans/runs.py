@@ -26,9 +26,9 @@ from torquebook.operators import (
     views,
 )
 from torquebook.plans import ingest as ingest_job
-from torquebook.plans import versions, warehouse
+from torquebook.plans import layout, totals, versions, warehouse
 from torquebook.streaming import exports as streams
-from torquebook.schema import LANDING_SCHEMA
+from torquebook.schema import FACT_COLUMNS, LANDING_SCHEMA
 from torquebook.session import fresh_dir, stage
 from torquebook.sources import exports
 from torquebook.sources.tables import read_landing, read_parties, read_regions, read_sales, table_path
@@ -128,6 +128,20 @@ def repair_stored_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.repaired_fact(store)
 
 
+def compact_stored_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _versions(spark, tables_dir, "compacted")
+    layout.compact_sales(store)
+    return store.read().select(*FACT_COLUMNS)
+
+
+def refresh_report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store totals of the fact, load the landed exports, and add their sales to the totals."""
+    store = ingest_job.SalesStore(spark, fresh_dir(spark, "totals"), table_path(tables_dir, "ev_sales"))
+    totals.refresh_totals(store)
+    ingest_job.ingest_sales_exports(read_landing(spark, tables_dir), store)
+    return totals.refresh_totals(store)
+
+
 def bev_adoption_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.bev_adoption_forecast(_sales(spark, tables_dir))
 

@@ -38,9 +38,10 @@ def build_star_schema(spark: SparkSession, sales: DataFrame, regions: DataFrame,
     Creates the database if absent.  A table that already exists is left
     untouched (never overwritten or appended).  The fact is laid out by
     stored year, each file sorted by state and brand so Parquet statistics
-    can skip row groups for state and brand filters; no repartition is
-    forced, so a busy year never lands in a single task.  Returns one row
-    per table with the rows it holds after the job.
+    can skip row groups for state and brand filters. A year gets a few large
+    files however many tasks read the sales, and adaptive execution splits a
+    busy year over several tasks.  Returns one row per table with the rows it
+    holds after the job.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     for name, df in star_tables(sales, regions).items():
@@ -49,7 +50,7 @@ def build_star_schema(spark: SparkSession, sales: DataFrame, regions: DataFrame,
             continue
         writer = df.write.mode("ignore").format("parquet").option("maxRecordsPerFile", FILE_ROWS_MAX)
         if name == "fact":
-            df.sortWithinPartitions("year", "region", "brand").write.mode("ignore").format("parquet").option(
+            df.hint("rebalance", "year").sortWithinPartitions("year", "region", "brand").write.mode("ignore").format("parquet").option(
                 "maxRecordsPerFile", FILE_ROWS_MAX
             ).partitionBy("year").saveAsTable(table)
         else:
@@ -144,6 +145,7 @@ def dashboard_refresh(spark: SparkSession, landing: DataFrame, base_fact_path: s
     store = SalesStore(spark, f"{folder}/store", base_fact_path)
     fact = ingest_sales_exports(landing, store)
     outputs: dict[str, DataFrame] = {
+        "fact": fact,
         "dim_date": dimensions.date_dimension(fact),
         "dim_region": regions,
         "dim_brand": dimensions.brand_dimension(fact),
