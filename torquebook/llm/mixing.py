@@ -123,19 +123,19 @@ def mix_documents(
     """The mixed corpus itself: the input's columns, each document once per repetition.
 
     The rules are those of ``mixture``. The one document per source that is
-    taken in part keeps its leading words in that repetition.
+    taken in part keeps its leading words in that repetition. Columns may have
+    any names.
     """
     _, sources = _plan(docs, share, weights, max_epochs, seed)
-    columns = [F.col(f"d.`{c}`") for c in docs.columns if c != "text"]
-    leading = F.expr(rf"regexp_extract(d.text, concat('^(?:{SPACE}*+{WORD}++){{', s.part, '}}+'), 0)".replace("\\", "\\\\"))
+    # The input row travels in a struct, so that its names can't clash with those used here.
+    rows = docs.select(_draw(seed).alias("draw"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    leading = F.expr(rf"regexp_extract(doc.text, concat('^(?:{SPACE}*+{WORD}++){{', part, '}}+'), 0)".replace("\\", "\\\\"))
     extra = F.when(F.col("draw") < F.col("cut"), 1).when((F.col("draw") == F.col("cut")) & (F.col("part") > 0), 2).otherwise(0)
     copies = F.expr("array_repeat(false, int(epochs) + if(extra = 1, 1, 0)) || array_repeat(true, if(extra = 2, 1, 0))")
-    rows = (
-        docs.withColumn("draw", _draw(seed))
-        .alias("d")
-        .join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
+    taken = (
+        rows.join(sources, F.col("doc.source").eqNullSafe(F.col("source")))
         .withColumn("extra", extra)
         .withColumn("in_part", F.explode(copies))
     )
-    text = F.when(F.col("in_part"), leading).otherwise(F.col("d.text")).alias("text")
-    return rows.select(*columns, text).select(docs.columns)
+    text = F.when(F.col("in_part"), leading).otherwise(F.col("doc.text"))
+    return taken.select(*[(text if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
