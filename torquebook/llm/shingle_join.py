@@ -37,7 +37,7 @@ SKETCH_PARTS = 64
 BLOCK_SHINGLES = 1 << 17
 BLOCK_DOCUMENTS = 1 << 12
 SLICE_PAIRS = 1 << 20  # pairs of documents that a task compares at once
-FRAGMENT_COLUMNS = 2048
+FRAGMENT_COLUMNS = 1024
 # Candidate tables up to this many rows (about 16 bytes each) are broadcast to the scan of the texts.
 BROADCAST_ROWS = 1_000_000
 
