@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.fixtures import EIGHT_SALES, sales_frame
-from torquebook.operators.forecast import bev_adoption_forecast, fit_share
+from torquebook.operators.forecast import bev_adoption_forecast, fit_share, revenue_forecast
 
 
 def _sales(spark, found):
@@ -49,3 +49,30 @@ def test_no_nearby_curve_is_likelier():
         share = 1 / (1 + np.exp(-(found[0] + found[1] * month)))
         assert abs(np.sum(total * share - hits)) <= 1e-7 * total.sum()
         assert abs(np.sum((total * share - hits) * month)) <= 1e-7 * np.sum(total * np.abs(month))
+
+
+@pytest.mark.parametrize("span", [5, 12, 13, 40])
+def test_revenue_forecast_equals_least_squares(spark, span):
+    rng = np.random.default_rng(span)
+    rows, revenue = [], {}
+    for region in ("Texas", "utah"):
+        for t in range(span):
+            if t in (0, span - 1) and region == "Texas" or rng.random() < 0.6:
+                row = list(EIGHT_SALES[0])
+                price = int(rng.integers(20_000, 90_000))
+                row[0], row[1], row[5], row[9] = f"EV{len(rows):07}", f"{2020 + (t + 3) // 12}-{(t + 3) % 12 + 1:02}-28", region, f"{price}.00"
+                rows.append(tuple(row))
+                revenue[region, t] = price
+    got = {(r.region, str(r.month_start)): r for r in revenue_forecast(sales_frame(spark, rows)).collect()}
+    assert len(got) == 12 * len({k for k, _ in revenue})
+    t = np.arange(span)
+    design = np.column_stack([t, *[(t % 12 == m) for m in range(12)]]).astype(float)
+    for region in {k for k, _ in revenue}:
+        fit = np.linalg.lstsq(design, np.array([revenue.get((region, k), 0) for k in t], float), rcond=None)[0]
+        for k in range(span, span + 12):
+            row = got[region, f"{2020 + (k + 3) // 12}-{(k + 3) % 12 + 1:02}-01"]
+            assert row.revenue_year_before == (revenue.get((region, k - 12), 0) if k >= 12 else None)
+            if span < 13:
+                assert row.forecast_revenue is None
+            else:
+                assert row.forecast_revenue == pytest.approx(fit[0] * k + fit[1 + k % 12], abs=0.011)

@@ -64,3 +64,37 @@ def bev_adoption_forecast(sales: DataFrame, months_ahead: int = 12) -> DataFrame
     return monthly.groupBy("region").applyInPandas(
         fit, "region string, sales long, monthly_growth double, share_now double, share_next_year double"
     )
+
+
+def revenue_forecast(sales: DataFrame, months_ahead: int = 12) -> DataFrame:
+    """Monthly revenue of each region for the coming months, from a straight trend and twelve seasons.
+
+    Revenue is modelled as a slope times the month's number plus a constant for
+    each calendar month, by least squares over all months that the table spans;
+    months without sales count as 0. Taking each calendar month's mean off both
+    sides leaves the slope alone, so a region needs only sums per calendar month.
+    The forecast is NULL if the table spans less than 13 months.
+    """
+    first, last = sales.agg(F.trunc(F.min("sale_date"), "month"), F.trunc(F.max("sale_date"), "month")).first()
+    span = (last.year - first.year) * 12 + last.month - first.month + 1 if first else 0
+    number = F.year("sale_date") * 12 + F.month("sale_date") - (first.year * 12 + first.month if first else 0)
+    monthly = sales.groupBy("region", number.alias("t")).agg(F.sum("sale_price_usd").cast("decimal(22,2)").alias("revenue"))
+
+    season = lambda t: F.pmod(t, F.lit(12))
+    every = monthly.groupBy("region").agg(F.explode(F.sequence(F.lit(0), F.lit(max(span, 1) - 1))).alias("t"))
+    dense = every.join(monthly, ["region", "t"], "left").select("region", "t", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("y"))
+    seasons = dense.groupBy("region", season(F.col("t")).alias("season")).agg(
+        F.avg("t").alias("mean_t"), F.avg("y").alias("mean_y"), F.covar_pop("t", "y").alias("ty"), F.var_pop("t").alias("tt"), F.count(F.lit(1)).alias("n")
+    )
+    slopes = seasons.groupBy("region").agg(F.try_divide(F.sum(F.col("ty") * F.col("n")), F.sum(F.col("tt") * F.col("n"))).alias("slope"))
+
+    coming = monthly.groupBy("region").agg(F.explode(F.sequence(F.lit(span), F.lit(span + months_ahead - 1))).alias("t"))
+    before = monthly.select("region", (F.col("t") + 12).alias("t"), F.col("revenue").alias("before"))
+    rows = coming.join(before, ["region", "t"], "left").join(slopes, "region").withColumn("season", season(F.col("t")))
+    value = F.col("mean_y") + F.col("slope") * (F.col("t") - F.col("mean_t"))
+    return rows.join(seasons.select("region", "season", "mean_t", "mean_y"), ["region", "season"], "left").select(
+        "region",
+        F.add_months(F.lit(first), F.col("t")).alias("month_start"),
+        F.when(F.col("t") >= 12, F.coalesce("before", F.lit(0))).cast("decimal(22,2)").alias("revenue_year_before"),
+        F.round(F.when(F.lit(span >= 13), value), 2).alias("forecast_revenue"),
+    )

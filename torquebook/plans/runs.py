@@ -146,6 +146,10 @@ def bev_adoption_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.bev_adoption_forecast(_sales(spark, tables_dir))
 
 
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.revenue_forecast(_sales(spark, tables_dir))
+
+
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.date_dimension(_sales(spark, tables_dir))
 
