@@ -24,7 +24,6 @@ from torquebook.functions.bands import (
 from torquebook.functions.calendar import month_label
 from torquebook.functions.numeric import (
     as_decimal,
-    div,
     fraction,
     growth_pct_rounded,
     mean_of,
