@@ -7,14 +7,7 @@ safe to send to every task, and scoring a text is one table look-up per byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from torquebook.llm.words import by_bytes, text_bytes
 
 KINDS = 48
 ORDER = 4
@@ -51,39 +44,6 @@ def sequences(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return cells
 
 
-def count_sequences(texts: DataFrame) -> dict[int, np.ndarray]:
-    """Counts of all four-letter sequences in ``texts (text, group)``, one table per group of 0, 1, ...
-
-    Tasks count into tables of fixed size and send only the cells in use, which
-    are summed in shards. At most ``CELLS`` sums a group reach the driver.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[int, np.ndarray] = {}
-        for batch in by_bytes(batches, "text"):
-            groups = batch.column("group").to_numpy(zero_copy_only=False)
-            for group in np.unique(groups):
-                raw, offsets = text_bytes(batch.column("text").filter(pa.array(groups == group)))
-                table = tables.setdefault(int(group), np.zeros(CELLS, np.int32))
-                np.add.at(table, sequences(raw, offsets), 1)
-        for group, table in tables.items():
-            cells = np.flatnonzero(table)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(cells), group), pa.int32()), pa.array(cells, pa.int32()), pa.array(table[cells], pa.int64())],
-                ["group", "cell", "n"],
-            )
-
-    summed = texts.select("text", F.col("group").cast("int").alias("group")).mapInArrow(run, "group int, cell int, n long")
-    rows = summed.groupBy("group", "cell").agg(F.sum("n").alias("n")).toArrow()
-    groups, cells, n = (rows.column(k).to_numpy() for k in ("group", "cell", "n"))
-    out = {}
-    for group in np.unique(groups):
-        table = np.zeros(CELLS, np.int64)
-        table[cells[groups == group]] = n[groups == group]
-        out[int(group)] = table
-    return out
-
-
 def discounts(*seen: int) -> np.ndarray:
     """What modified Kneser-Ney takes off a count of 0, 1, 2, and 3 or more; ``seen`` tells how many counts are 1, 2, 3 and 4."""
     n1, n2, n3, n4 = (max(n, 1) for n in seen)
@@ -92,10 +52,7 @@ def discounts(*seen: int) -> np.ndarray:
 
 
 def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """One order of modified Kneser-Ney: discounted counts plus the freed mass times the lower order.
-
-    ``lower`` may leave out the first letter of a sequence, or be as long as ``counts``.
-    """
+    """One order of modified Kneser-Ney: discounted counts plus the freed mass times the lower order."""
     discount = discounts(*(int(np.count_nonzero(counts == k)) for k in (1, 2, 3, 4)))
     out = np.empty(counts.size, np.float32)
     step = max(counts.size // KINDS, KINDS)  # a slice at a time keeps the working memory small
@@ -121,14 +78,6 @@ def lower_orders(counts: np.ndarray) -> np.ndarray:
     return probability
 
 
-def probabilities(counts: np.ndarray, lower: np.ndarray | None = None) -> np.ndarray:
+def probabilities(counts: np.ndarray) -> np.ndarray:
     """Probability of the last letter of every four-letter sequence, given the first three."""
-    return _interpolate(counts, lower_orders(counts) if lower is None else lower)
-
-
-def mean_scores(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean of ``table`` over the sequences of each text (0 for an empty one), and the texts' bytes."""
-    raw, offsets = text_bytes(texts)
-    total = np.concatenate([[0.0], np.cumsum(table[sequences(raw, offsets)], dtype=np.float64)])
-    size = np.diff(offsets)
-    return (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(size, 1), size
+    return _interpolate(counts, lower_orders(counts))
