@@ -1,11 +1,13 @@
-"""Mixing and sharding keep any columns and give the same result however rows are partitioned. Made-up rows."""
+"""Stages of the corpus pipeline keep any columns; mixing and sharding give the same result however rows are partitioned. Made-up rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from torquebook.llm.mixing import mix_documents, mixture
 from torquebook.llm.sharding import shard_documents, write_shards
+from torquebook.llm.toxicity import learn_toxicity
 
 NAMES = "draw cut epochs part extra in_part rest target range size shard slot key bucket start place doc".split()
 
@@ -38,3 +40,17 @@ def test_slots_do_not_depend_on_partitions(spark, tmp_path):
     write_shards(first, f"{tmp_path}/shards")
     written = {r.doc.doc_id: (r.shard, r.slot) for r in spark.read.parquet(f"{tmp_path}/shards").collect()}
     assert written == places[0]
+
+
+def test_toxic_documents_are_found_by_rare_words(spark, monkeypatch):
+    # Made-up insults, each too rare to be sent to every task.
+    bad = F.col("id") % 3 == 0
+    insult = F.when(bad, F.concat(F.lit("insult"), F.col("id") % 15)).otherwise(F.lit("fine"))
+    docs = spark.range(300).select("id", F.concat_ws(" ", F.lit("a b c"), F.concat(F.lit("w"), F.col("id") % 7), insult, insult).alias("text"), bad.cast("int").alias("toxic"))
+    model = learn_toxicity(docs, common_words=20)
+    assert model.rare
+    monkeypatch.setattr(corpus_pipeline, "toxicity_model", lambda *_: model)
+    docs = docs.withColumns({"key": F.lit("k"), "score": F.lit("s"), "extra": F.create_map("id", "id")})
+    kept = corpus_pipeline.drop_toxic(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.id, r.key, r.score, r.toxic) for r in kept.collect()) == [(k, "k", "s", 0) for k in range(300) if k % 3]
