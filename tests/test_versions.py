@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import EIGHT_SALES, GOOD_LINE, landing_frame, sales_frame
-from torquebook.plans.layout import FILTERED, compact_sales
+from torquebook.plans.layout import FILTERED, clustered, compact_sales
 from torquebook.plans.versions import VersionedSales, correct_sales, corrected_fact, repair_sales, repaired_fact
 from torquebook.schema import FACT_COLUMNS
 from torquebook.sources.tables import default_regions, table_path
@@ -93,3 +93,9 @@ def test_filters_on_any_column_skip_files_of_a_compacted_fact(spark, sf001, tmp_
         values = [r[0] for r in before.select(column).distinct().collect()]
         read = [sum(low <= v <= high for low, high in limits) / len(limits) for v in values]
         assert sum(read) / len(read) < 0.75, column
+
+
+def test_a_sale_is_placed_by_adding_up_what_is_known_of_its_values(spark, sf0001, capsys):
+    clustered(VersionedSales(spark, "", table_path(sf0001, "ev_sales")).read()).explain()
+    plan = capsys.readouterr().out
+    assert "_bits_region" in plan and "FLOOR" not in plan  # halves are worked out per value, not per sale

@@ -8,7 +8,7 @@ and maximum per file then let a filter on any of the columns skip files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from torquebook.plans.versions import VersionedSales
@@ -20,20 +20,19 @@ HALVINGS = 5
 FILE_ROWS = 5_000_000
 
 
-def _positions(sales: DataFrame, column: str) -> DataFrame:
-    """Where each value of ``column`` lies among all sales in order of that column, from 0 to 1."""
+def _halves(sales: DataFrame, columns: tuple[str, ...], column: str) -> DataFrame:
+    """The halves that each value of ``column`` lies in, among all sales in order of that column, as bits of a key.
+
+    The key holds the first half of every column first, then the second, and so
+    on; the bits of all columns add up to it. They are worked out once per value,
+    as there are far fewer values than sales.
+    """
     counts = sales.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     upto = F.sum("n").over(Window.orderBy(column))
-    return counts.select(column, ((upto - F.col("n") / 2) / F.sum("n").over(Window.partitionBy())).alias(f"_at_{column}"))
-
-
-def _interleaved(columns: tuple[str, ...]) -> Column:
-    """The halves that a row lies in: the first half of every column first, then the second, and so on."""
-    key = F.lit(0).cast("long")
-    for level in range(1, HALVINGS + 1):
-        for column in columns:
-            key = key * 2 + F.floor(F.col(f"_at_{column}") * 2**level) % 2
-    return key
+    placed = counts.select(column, ((upto - F.col("n") / 2) / F.sum("n").over(Window.partitionBy())).alias("at"))
+    last = len(columns) - 1 - columns.index(column)
+    bits = [F.floor(F.col("at") * 2**level) % 2 * 2 ** ((HALVINGS - level) * len(columns) + last) for level in range(1, HALVINGS + 1)]
+    return placed.select(column, sum(bits, F.lit(0)).cast("long").alias(f"_bits_{column}"))
 
 
 def clustered(sales: DataFrame, columns: tuple[str, ...] = FILTERED, file_rows: int = FILE_ROWS) -> DataFrame:
@@ -45,10 +44,10 @@ def clustered(sales: DataFrame, columns: tuple[str, ...] = FILTERED, file_rows:
     """
     placed, rows = sales, sales.count()
     for column in columns:
-        at = stage(_positions(sales, column), f"positions-{column}")
-        placed = placed.join(F.broadcast(at) if at.count() <= REGION_BROADCAST_MAX_ROWS else at, column)
+        halves = stage(_halves(sales, columns, column), f"halves-{column}")
+        placed = placed.join(F.broadcast(halves) if halves.count() <= REGION_BROADCAST_MAX_ROWS else halves, column)
     files = max(2 ** len(columns), -(-rows // file_rows))
-    keyed = placed.withColumn("_key", _interleaved(columns))
+    keyed = placed.withColumn("_key", sum((F.col(f"_bits_{column}") for column in columns), F.lit(0)))
     return keyed.repartitionByRange(files, "_key").sortWithinPartitions("_key").select(*sales.columns)
 
 
