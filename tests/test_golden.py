@@ -190,3 +190,25 @@ def test_revenue_change_adds_up(spark):
     found = lifecycle.revenue_change_bridge(_plain_sales(spark, rows)).collect()
     want = (Decimal("-113.01"), -100.51, -10.51, Decimal("5.00"), Decimal("-7.00"))
     assert [tuple(r) for r in found] == [("A", 2024, *want)]
+
+
+def test_reports_agree_on_sales_and_shared_totals(spark, sales, regions):
+    """Sixty copies of each sale, so that every report has rows; some prices and dates are missing."""
+    copies = sales.crossJoin(spark.range(60).withColumnRenamed("id", "copy")).withColumns(
+        {
+            "sale_price_usd": F.when(F.col("copy") != 7, F.col("sale_price_usd") + F.col("copy") * 777),
+            "sale_date": F.when(F.col("copy") != 8, F.date_add("sale_date", F.col("copy").cast("int"))),
+        }
+    )
+    named = []
+    for keys, components, names in reports.SHARED_PASSES:
+        totals = reports.shared_totals(copies.drop("copy"), keys, components).cache()
+        assert totals.count() < 480
+        for name in names:
+            build = reports.report_catalog()[name]
+            plain, shared = build(copies.drop("copy"), regions), build(totals, regions)
+            assert plain.dtypes == shared.dtypes
+            expected = sorted(map(repr, plain.collect()))
+            assert expected and sorted(map(repr, shared.collect())) == expected, name
+        named += names
+    assert sorted(named) == sorted(reports.report_catalog())

@@ -8,7 +8,7 @@ grouped rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from torquebook.functions.numeric import count_true
@@ -38,3 +38,23 @@ def metrics(*names: str) -> list[Column]:
     """Aggregate expressions for the named components, aliased by name."""
     comps = _components()
     return [comps[name].alias(name) for name in names]
+
+
+COUNTS = ("n", "sat_n", "bev", "inc")
+EXTREMES = {"sat_min": F.min, "sat_max": F.max, "price_min": F.min, "price_max": F.max}
+
+
+def partial_totals(sales: DataFrame, keys: list[Column | str], names: tuple[str, ...]) -> DataFrame:
+    """The named components per group, to be added up to coarser groups by ``group_sales``."""
+    return sales.groupBy(*keys).agg(*[c.alias(f"total_{name}") for name, c in zip(names, metrics(*names))])
+
+
+def group_sales(sales: DataFrame, keys: list[Column | str], names: tuple[str, ...]) -> DataFrame:
+    """The named components per group, from sales or from their ``partial_totals``, with the same values and types."""
+    if "total_n" not in sales.columns:
+        return sales.groupBy(*keys).agg(*metrics(*names))
+    combined = []
+    for name in names:
+        total = EXTREMES.get(name, F.sum)(f"total_{name}").cast(sales.schema[f"total_{name}"].dataType)
+        combined.append((F.coalesce(total, F.lit(0)) if name in COUNTS else total).alias(name))
+    return sales.groupBy(*keys).agg(*combined)

@@ -1,7 +1,8 @@
 """The market reports.
 
-Each report groups the sales fact once (partial aggregation before the
-shuffle), then applies ranks, shares and running figures to the grouped rows.
+Each report groups its input once (partial aggregation before the shuffle),
+then applies ranks, shares and running figures to the grouped rows. The input
+is the sales fact, or totals of it that several reports share.
 Windows without a partition only ever run on grouped results, whose size is
 bounded by the number of states, brands, years or months, never on raw sales.
 
@@ -21,7 +22,7 @@ from torquebook.functions.bands import (
     PRICE_TIER_LABELS,
     band,
 )
-from torquebook.functions.calendar import month_label
+from torquebook.functions.calendar import month_label, month_start
 from torquebook.functions.numeric import (
     as_decimal,
     fraction,
@@ -35,7 +36,7 @@ from torquebook.functions.numeric import (
     rational_round,
     rounded,
 )
-from torquebook.operators.aggregates import metrics
+from torquebook.operators.aggregates import group_sales, partial_totals
 from torquebook.operators.regions import join_regions
 
 
@@ -58,7 +59,7 @@ KPI_COMPONENTS = ("n", "revenue", "net_revenue", "credits", "dealer", "sat_sum",
 
 def kpi_components(sales: DataFrame) -> DataFrame:
     """The additive sums and counts behind the headline figures (one row)."""
-    return sales.agg(*metrics(*KPI_COMPONENTS))
+    return group_sales(sales, [], KPI_COMPONENTS)
 
 
 def format_kpis(components: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def regional_market(sales: DataFrame, regions: DataFrame) -> DataFrame:
     reference, so the join touches one row per state, not one per sale.
     States missing from the reference keep a NULL census region.
     """
-    g = sales.groupBy("region").agg(*metrics("n", "revenue", "credits", "sat_sum", "sat_n", "bev", "inc"))
+    g = group_sales(sales, ["region"], ("n", "revenue", "credits", "sat_sum", "sat_n", "bev", "inc"))
     g = join_regions(g, regions, ["census_region"])
     return (
         g.select(
@@ -124,7 +125,7 @@ def regional_market(sales: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def _yearly(sales: DataFrame) -> DataFrame:
-    g = sales.groupBy("year").agg(*metrics("n", "revenue", "credits", "sat_sum", "sat_n"))
+    g = group_sales(sales, ["year"], ("n", "revenue", "credits", "sat_sum", "sat_n"))
     by_year = Window.orderBy("year")
     return g.select(
         "*",
@@ -164,9 +165,7 @@ def yearly_growth_compact(sales: DataFrame) -> DataFrame:
 
 def brand_competition(sales: DataFrame) -> DataFrame:
     """Per-brand shares, price range, satisfaction and two rankings."""
-    g = sales.groupBy("brand").agg(
-        *metrics("n", "revenue", "dealer", "sat_sum", "sat_n", "inc", "price_min", "price_max")
-    )
+    g = group_sales(sales, ["brand"], ("n", "revenue", "dealer", "sat_sum", "sat_n", "inc", "price_min", "price_max"))
     sat_mean = mean_of("sat_sum", "sat_n")
     return (
         g.select(
@@ -189,7 +188,7 @@ def brand_competition(sales: DataFrame) -> DataFrame:
 
 
 def _potential_inputs(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("region").agg(*metrics("n", "revenue", "sat_sum", "sat_n", "bev", "inc"))
+    return group_sales(sales, ["region"], ("n", "revenue", "sat_sum", "sat_n", "bev", "inc"))
 
 
 def _potential_score(weights=None, price_scale=PRICE_SCALE, volume_scale=VOLUME_SCALE):
@@ -279,7 +278,7 @@ def market_potential_raw(sales: DataFrame, weights=None, volume_scale=VOLUME_SCA
 
 def vehicle_type_trends(sales: DataFrame) -> DataFrame:
     """Powertrain mix within each stored quarter."""
-    g = sales.groupBy("year", "quarter", "vehicle_type").agg(*metrics("n", "revenue", "range_sum", "sat_sum", "sat_n"))
+    g = group_sales(sales, ["year", "quarter", "vehicle_type"], ("n", "revenue", "range_sum", "sat_sum", "sat_n"))
     quarter = Window.partitionBy("year", "quarter")
     return g.select(
         "year",
@@ -296,7 +295,7 @@ def vehicle_type_trends(sales: DataFrame) -> DataFrame:
 
 def segment_breakdown(sales: DataFrame) -> DataFrame:
     """Customer segment by powertrain, with each pair's share of all sales."""
-    g = sales.groupBy("customer_segment", "vehicle_type").agg(*metrics("n", "revenue", "credits", "sat_sum", "sat_n", "inc"))
+    g = group_sales(sales, ["customer_segment", "vehicle_type"], ("n", "revenue", "credits", "sat_sum", "sat_n", "inc"))
     return g.select(
         "customer_segment",
         "vehicle_type",
@@ -317,7 +316,7 @@ def rolling_revenue(sales: DataFrame, periods: int = 3) -> DataFrame:
     rows.  The average divides the exact sum of the window's monthly revenue
     by its row count.
     """
-    g = sales.groupBy(month_label("sale_date").alias("month_start")).agg(*metrics("n", "revenue"))
+    g = group_sales(sales, [month_label("sale_date").alias("month_start")], ("n", "revenue"))
     ordered = Window.orderBy("month_start")
     trailing = ordered.rowsBetween(-(periods - 1), 0)
     return g.select(
@@ -335,9 +334,8 @@ def rolling_revenue(sales: DataFrame, periods: int = 3) -> DataFrame:
 
 def price_tiers(sales: DataFrame, bounds=PRICE_TIER_BOUNDS, labels=PRICE_TIER_LABELS) -> DataFrame:
     """Sales in price bands by powertrain."""
-    g = sales.groupBy(band("sale_price_usd", bounds, labels).alias("price_tier"), "vehicle_type").agg(
-        *metrics("n", "revenue", "sat_sum", "sat_n", "inc")
-    )
+    tier = band("sale_price_usd", bounds, labels).alias("price_tier")
+    g = group_sales(sales, [tier, "vehicle_type"], ("n", "revenue", "sat_sum", "sat_n", "inc"))
     return g.select(
         "price_tier",
         "vehicle_type",
@@ -359,7 +357,7 @@ def incentive_impact(sales: DataFrame) -> DataFrame:
     the powertrain has none).  It is rounded from the exact difference of
     the two means.
     """
-    g = sales.groupBy("vehicle_type", "incentive_applied").agg(*metrics("n", "revenue", "net_revenue", "credits", "sat_sum", "sat_n"))
+    g = group_sales(sales, ["vehicle_type", "incentive_applied"], ("n", "revenue", "net_revenue", "credits", "sat_sum", "sat_n"))
     per_type = Window.partitionBy("vehicle_type")
     base_rev = F.max(F.when(~F.col("incentive_applied"), F.col("revenue"))).over(per_type)
     base_n = F.max(F.when(~F.col("incentive_applied"), F.col("n"))).over(per_type)
@@ -384,7 +382,7 @@ def top_models_by_region(sales: DataFrame, k: int = 3) -> DataFrame:
     The rank window is partitioned by state over grouped rows; Spark plans
     the rank filter as a per-partition group limit before the window.
     """
-    g = sales.groupBy("model", "brand", "region").agg(*metrics("n", "revenue"))
+    g = group_sales(sales, ["model", "brand", "region"], ("n", "revenue"))
     ranked = g.select(
         "model",
         "brand",
@@ -404,12 +402,9 @@ def satisfaction_drivers(sales: DataFrame, more_than: int = 50, limit: int = 20)
     rating are returned, ties broken by the four keys.
     """
     keys = ["price_tier", "vehicle_type", "charging_type", "customer_segment"]
-    g = (
-        sales.where(F.col("charging_type") != "N/A")
-        .groupBy(band("sale_price_usd", DRIVER_BAND_BOUNDS, DRIVER_BAND_LABELS).alias("price_tier"), *keys[1:])
-        .agg(*metrics("n", "sat_sum", "sat_n", "sat_min", "sat_max"))
-        .where(F.col("n") > more_than)
-    )
+    tier = band("sale_price_usd", DRIVER_BAND_BOUNDS, DRIVER_BAND_LABELS).alias("price_tier")
+    charged = sales.where(F.col("charging_type") != "N/A")
+    g = group_sales(charged, [tier, *keys[1:]], ("n", "sat_sum", "sat_n", "sat_min", "sat_max")).where(F.col("n") > more_than)
     return (
         g.select(
             *keys,
@@ -425,7 +420,7 @@ def satisfaction_drivers(sales: DataFrame, more_than: int = 50, limit: int = 20)
 
 def dealer_performance(sales: DataFrame, limit: int = 30) -> DataFrame:
     """Top (state, brand) pairs by dealer profit with simple and weighted margins."""
-    g = sales.groupBy("region", "brand").agg(*metrics("n", "revenue", "dealer", "margin_sum"))
+    g = group_sales(sales, ["region", "brand"], ("n", "revenue", "dealer", "margin_sum"))
     return (
         g.select(
             "region",
@@ -443,7 +438,7 @@ def dealer_performance(sales: DataFrame, limit: int = 30) -> DataFrame:
 
 def brand_share_trend(sales: DataFrame) -> DataFrame:
     """Each brand's share of every stored year's units and revenue."""
-    g = sales.groupBy("year", "brand").agg(*metrics("n", "revenue"))
+    g = group_sales(sales, ["year", "brand"], ("n", "revenue"))
     year = Window.partitionBy("year")
     return g.select(
         "year",
@@ -456,7 +451,7 @@ def brand_share_trend(sales: DataFrame) -> DataFrame:
 
 def segment_yearly_behavior(sales: DataFrame) -> DataFrame:
     """Yearly profile per customer segment with the change in purchases."""
-    g = sales.groupBy("customer_segment", "year").agg(*metrics("n", "revenue", "sat_sum", "sat_n", "range_sum", "inc"))
+    g = group_sales(sales, ["customer_segment", "year"], ("n", "revenue", "sat_sum", "sat_n", "range_sum", "inc"))
     prior = Window.partitionBy("customer_segment").orderBy("year")
     return g.select(
         "customer_segment",
@@ -489,3 +484,35 @@ def report_catalog():
         "brand_share_trend": lambda s, r: brand_share_trend(s),
         "segment_yearly_behavior": lambda s, r: segment_yearly_behavior(s),
     }
+
+
+# Reports that share one pass over the sales: the columns they group by, the components they need, their names.
+# The columns of a pass are few categories or months, so its totals stay small however many sales there are.
+SHARED_PASSES = (
+    (
+        ("region", "brand", "model"),
+        ("n", "revenue", "net_revenue", "credits", "dealer", "sat_sum", "sat_n", "bev", "inc", "margin_sum", "price_min", "price_max"),
+        ("kpi_summary", "regional_market", "brand_competition", "market_potential", "top_models_by_region", "dealer_performance"),
+    ),
+    (
+        ("sale_date", "year", "quarter", "brand", "vehicle_type", "customer_segment"),
+        ("n", "revenue", "credits", "sat_sum", "sat_n", "range_sum", "inc"),
+        ("yearly_growth", "vehicle_type_trends", "rolling_revenue", "brand_share_trend", "segment_yearly_behavior"),
+    ),
+    (
+        ("sale_price_usd", "vehicle_type", "charging_type", "customer_segment", "incentive_applied"),
+        ("n", "revenue", "net_revenue", "credits", "sat_sum", "sat_n", "sat_min", "sat_max", "inc"),
+        ("segment_breakdown", "price_tiers", "incentive_impact", "satisfaction_drivers"),
+    ),
+)
+
+
+def shared_totals(sales: DataFrame, keys: tuple[str, ...], names: tuple[str, ...]) -> DataFrame:
+    """Partial totals from which reports give the same figures as from ``sales``.
+
+    Reports tell dates apart by month and prices by band, so a date stands for
+    its month and a price for the lower end of its band.
+    """
+    edges = sorted({*PRICE_TIER_BOUNDS, *DRIVER_BAND_BOUNDS})
+    coarse = {"sale_date": month_start("sale_date"), "sale_price_usd": band("sale_price_usd", edges, [0, *edges])}
+    return partial_totals(sales, [coarse[k].alias(k) if k in coarse else k for k in keys], names)

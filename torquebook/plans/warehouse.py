@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from torquebook.operators import dashboards, dimensions, measures, reports, views
 from torquebook.plans.ingest import SalesStore, ingest_sales_exports
+from torquebook.session import stage
 
 FILE_ROWS_MAX = 5_000_000
 
@@ -91,7 +92,8 @@ def sql_report_batch(spark: SparkSession, landing: DataFrame, base_fact_path: st
 
     1. load the landed exports into the stored fact (restartable job);
     2. build the star schema from the loaded fact;
-    3. run the fifteen reports over the catalog fact and store each result;
+    3. run the fifteen reports over the catalog fact, which is read once for
+       each set of reports with like groups, and store each result;
     4. publish the three views over the catalog fact.
 
     Returns ``(step, name, row_count)`` for everything written.
@@ -103,10 +105,13 @@ def sql_report_batch(spark: SparkSession, landing: DataFrame, base_fact_path: st
         F.lit("star_schema").alias("step"), F.col("table_name").alias("name"), "row_count"
     )
     catalog_fact = spark.table(f"{database}.fact")
+    totals = {}
+    for keys, components, names in reports.SHARED_PASSES:
+        totals |= dict.fromkeys(names, stage(reports.shared_totals(catalog_fact, keys, components), "report-totals"))
     written = []
     for name, build in reports.report_catalog().items():
         path = f"{folder}/reports/{name}"
-        build(catalog_fact, regions).write.mode("overwrite").parquet(path)
+        build(totals[name], regions).write.mode("overwrite").parquet(path)
         written.append((name, spark.read.parquet(path)))
     report_rows = _counts(spark, written, key="name").select(F.lit("report").alias("step"), "name", "row_count")
     view_rows = publish_views(spark, catalog_fact).select(
