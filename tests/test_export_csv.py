@@ -11,6 +11,7 @@ import tempfile
 import pytest
 
 from tests.fixtures import GOOD_LINE, sales_frame
+from torquebook.plans import ingest
 from torquebook.plans.ingest import SalesStore, load_csv_folder
 from torquebook.schema import EXPORT_FIELDS
 from torquebook.sources.exports import read_export_csv
@@ -100,3 +101,41 @@ def test_a_folder_loads_once_in_order_of_names(spark, tmp_path):
         outcomes = load_csv_folder(f"{tmp_path}/ex port", store)
         assert {(r.source_file, r.line_no): (r.added, r.reasons) for r in outcomes.collect()} == want
         assert store.fact().count() == 10 and store.last_batch() == 1
+
+
+def test_a_load_reads_each_line_once_and_writes_only_new_files(spark, tmp_path, monkeypatch):
+    sales_frame(spark).write.parquet(f"{tmp_path}/base")
+    store = SalesStore(spark, f"{tmp_path}/store", f"{tmp_path}/base")
+    read, staged = spark.sparkContext.accumulator(0), []
+
+    def counted(session, folder):
+        def count(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        lines = read_export_csv(session, folder)
+        return lines.mapInArrow(count, lines.schema)
+
+    def kept(df, purpose):
+        staged.append((purpose, stage(df, purpose)))
+        return staged[-1][1]
+
+    stage = ingest.stage
+    monkeypatch.setattr(ingest, "read_export_csv", counted)
+    monkeypatch.setattr(ingest, "stage", kept)
+
+    def load(name, ids):
+        if name:
+            os.makedirs(tmp_path / "in", exist_ok=True)
+            with open(tmp_path / "in" / name, "w", newline="") as out:
+                csv.writer(out).writerows([EXPORT_FIELDS, *[[dict(GOOD_LINE, transaction_id=i).get(f) for f in EXPORT_FIELDS] for i in ids]])
+        before = read.value
+        staged.clear()
+        assert load_csv_folder(f"{tmp_path}/in", store).count() >= 3
+        return read.value - before, {r.source_file for r in dict(staged)["landed-lines"].select("source_file").collect()}
+
+    assert load("a.csv", ["EV3000001", "EV3000002", "EV3000002"]) == (3, {"a.csv"})
+    assert load("b.csv", ["EV3000001", "EV3000003"]) == (5, {"b.csv"})
+    assert load(None, []) == (5, set())
+    assert store.last_batch() == 2 and store.fact().count() == sales_frame(spark).count() + 2

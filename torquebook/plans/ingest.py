@@ -242,6 +242,11 @@ def load_csv_folder(folder: str, store: SalesStore, limits=None) -> DataFrame:
     # A plus sign is no escape in a path, unlike in the query part that url_decode is made for.
     name = F.url_decode(F.replace(F.substr(path, F.lit(len(quote(top)) + 2)), F.lit("+"), F.lit("%2B")))
     landed = read_export_csv(store.spark, folder).withColumn("source_file", name)
+    log = store.read("load_log", LOG_SCHEMA)
+    if log is not None:
+        landed = landed.join(log.select("source_file"), "source_file", "left_anti")
+    # The load looks several times at what landed, so the new files' lines are read and numbered only once.
+    landed = stage(landed, "landed-lines")
     # All files count as landed at once, so that their names decide the order.
     ingest_sales_exports(landed.withColumn("landed_at", F.timestamp_seconds(F.lit(0))), store, limits=limits)
     return store.outcomes()
