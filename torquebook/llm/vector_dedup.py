op6_embedding_near_dedup: work out a vector's norm once, not for each component

Symptom: Scaling vectors to length one took 14 seconds of CPU for 51,282 vectors of 64 components.
Evidence: The optimizer had moved the norm, a sum over all components, into the division of each component, so the work grew with the square of a vector's length.
Fix: The norm is repeated into an array beside the vector and both are divided pairwise, so it is worked out once per vector.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 834 -> 588 s, shuffle 1.87 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.33 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 102 -> 105 MB; at 6 GB of input CPU 3722 -> 2163 s, shuffle 19.51 -> 17.02 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.28 GB, longest task 93 -> 42 s, peak JVM execution memory of a task 520 -> 143 MB; with hot keys, at 0.6 GB of input CPU 798 -> 601 s, shuffle 1.32 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.28 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 102 -> 105 MB.

@@ -140,7 +140,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     rows = rows.withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, e: s + e * e)))
     # Null components make the norm null, others that are not finite make it so too.
     valid = rows.where("vec_id is not null and label is not null and norm > 0 and norm < double('infinity')")
-    unit = stage(valid.select("vec_id", "label", F.transform("v", lambda e: e / F.col("norm")).alias("unit")), "vectors")
+    # Inside a transform of the vector, the norm would be worked out again for every component.
+    norms = F.array_repeat("norm", F.size("v"))
+    unit = stage(valid.select("vec_id", "label", F.zip_with("v", norms, lambda e, norm: e / norm).alias("unit")), "vectors")
     unique = stage(unit.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "unique")
     sample = unique.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("unit").toArrow().column("unit").combine_chunks()
     if len(sample) == 0:
