op6_embedding_near_dedup: search each pair of lists once and store vectors once

Symptom: Most CPU time went into copying and comparing vectors: each was written to disk about 45 times, once for every list that could hold a partner.
Evidence: 51,282 vectors became 2,327,984 written rows, and every link between two lists was found twice, from either side. Lists were searched by 64 vectors at a time, however small the list; the share of this in the cost was not measured by itself.
Fix: A vector searches its own and earlier lists only, and a link found there counts for both ends. The lists are kept as an array beside the vector and unfolded only on the way to the search, which takes as many vectors at a time as fit a fixed number of pairs.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 834 -> 588 s, shuffle 1.87 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.33 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 102 -> 105 MB; at 6 GB of input CPU 3722 -> 2163 s, shuffle 19.51 -> 17.02 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.28 GB, longest task 93 -> 42 s, peak JVM execution memory of a task 520 -> 143 MB; with hot keys, at 0.6 GB of input CPU 798 -> 601 s, shuffle 1.32 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.28 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 102 -> 105 MB.

@@ -2,11 +2,11 @@
 
 Vectors are put into the inverted list of their nearest coarse centre, and what
 is left after subtracting it is stored as one code per subspace. A vector then
-searches every list that can hold a partner: distances to coded vectors come
-from a table per subspace, and only pairs that the coding error leaves open are
-compared exactly. Centres and codes are fitted on a bounded sample; they decide
-the speed, while the search limits follow from the triangle inequality and lose
-no pair.
+searches its own list and every earlier list that can hold a partner; vectors of
+later lists come to it. Distances to coded vectors come from a table per
+subspace, and only pairs that the coding error leaves open are compared exactly.
+Centres and codes are fitted on a bounded sample; they decide the speed, while
+the search limits follow from the triangle inequality and lose no pair.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ MAX_LISTS = 256
 SUBSPACES = 8
 CODES = 32
 BLOCK_ROWS = 1024
+SLICE_PAIRS = 1 << 16  # pairs of a query and a member that a task compares at once
 
 
 class Codebook(NamedTuple):
@@ -66,7 +67,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _place(batches: Iterator[pa.RecordBatch], book: Codebook, reach: float) -> Iterator[pa.RecordBatch]:
-    """One row per vector and list: its own list (with codes) and those that may hold partners."""
+    """Every vector with its own list (``home``) and all lists that it searches."""
     between = np.sqrt(_nearest(book.centres, book.centres)[1])
     for batch in batches:
         if batch.num_rows == 0:
@@ -76,23 +77,26 @@ def _place(batches: Iterator[pa.RecordBatch], book: Codebook, reach: float) -> I
         # A partner in another list lies beyond the plane halfway between the two centres.
         plane = (apart - apart[np.arange(len(x)), home][:, None]) / np.maximum(2 * between[home], 1e-12)
         plane[np.arange(len(x)), home] = 0
-        row, target = np.nonzero(plane <= reach + 1e-6)
+        # Of two lists, the later one's vectors search the earlier one, which finds each link between them once.
+        row, target = np.nonzero((plane <= reach + 1e-6) & (np.arange(len(book.centres)) <= home[:, None]))
+        ends = np.searchsorted(row, np.arange(len(x) + 1))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(target, pa.int32()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(row)), batch.column("label").take(pa.array(row)), pa.array(target, pa.int32()),
-             pa.array(target == home[row]), batch.column("unit").take(pa.array(row)), batch.column("copies").take(pa.array(row))],
-            ["id", "label", "list", "home", "unit", "copies"],
+            [*(batch.column(name) for name in ("id", "label", "unit", "copies")), pa.array(home, pa.int32()), lists],
+            ["id", "label", "unit", "copies", "home", "lists"],
         )
 
 
 def _search(table: pa.Table, book: Codebook, least: float, reach: float) -> pa.Table:
     """Compare a block of queries with a block of one list's members."""
     ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
-    member = table.column("member").to_numpy(zero_copy_only=False)
+    member, home = table.column("member").to_numpy(zero_copy_only=False), table.column("home").to_numpy()
     x = _matrix(table.column("unit").combine_chunks())
     own, asks = np.flatnonzero(member), np.flatnonzero(~member)
-    a, b, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.zeros(len(asks), np.int64)
+    a, b, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.zeros(len(ids), np.int64)
     if len(own) and len(asks):
-        centre = book.centres[table.column("list")[0].as_py()]
+        here = table.column("list")[0].as_py()
+        centre = book.centres[here]
         rest = x[own] - centre
         coded = np.zeros(len(own))
         codes = []
@@ -101,25 +105,29 @@ def _search(table: pa.Table, book: Codebook, least: float, reach: float) -> pa.T
             codes.append(code)
             coded += apart[np.arange(len(own)), code]
         error = np.sqrt(coded)
-        for first in range(0, len(asks), 64):
-            some = asks[first : first + 64]
+        step = max(1, SLICE_PAIRS // len(own))
+        for first in range(0, len(asks), step):
+            some = asks[first : first + step]
             distance = np.zeros((len(some), len(own)))
             for k, (start, stop) in enumerate(zip(book.cuts[:-1], book.cuts[1:], strict=True)):
                 distance += _nearest(x[some, start:stop] - centre[start:stop], book.codes[k])[1][:, codes[k]]
             q, m = np.nonzero(np.sqrt(distance) <= reach + error + 1e-6)
             cosine = np.einsum("ij,ij->i", x[some[q]], x[own[m]])
             linked = (cosine >= least) & (ids[some[q]] != ids[own[m]])
-            q, m = q[linked], m[linked]
-            found[first : first + 64] = np.bincount(q, copies[own[m]], len(some)).astype(np.int64)
-            a.append(ids[some[q]])
-            b.append(ids[own[m]])
-            a[-1], b[-1] = spanning_links(a[-1], b[-1])
+            q, m = some[q[linked]], own[m[linked]]
+            np.add.at(found, q, copies[m])
+            # Members don't search the lists of vectors that come from elsewhere, so these links count for both here.
+            other = home[q] != here
+            np.add.at(found, m[other], copies[q[other]])
+            left, right = spanning_links(ids[q], ids[m])
+            a.append(left)
+            b.append(right)
     a, b = spanning_links(np.concatenate(a), np.concatenate(b))
-    asked = ids[asks[found > 0]]
+    counted = ids[found > 0]
     return pa.table(
         {
-            "a": pa.array(np.concatenate([asked, a]), pa.int64()),
-            "b": pa.array(np.concatenate([asked, b]), pa.int64()),
+            "a": pa.array(np.concatenate([counted, a]), pa.int64()),
+            "b": pa.array(np.concatenate([counted, b]), pa.int64()),
             "n": pa.array(np.concatenate([found[found > 0], np.zeros(len(a), np.int64)]), pa.int64()),
         }
     )
@@ -149,18 +157,20 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     book = fit_codebook(_matrix(sample))
     reach = float(np.sqrt(max(2 - 2 * least, 0)))
-    schema = "id long, label string, list int, home boolean, unit array<double>, copies long"
+    schema = "id long, label string, unit array<double>, copies long, home int, lists array<int>"
     placed = stage(unique.mapInArrow(lambda batches: _place(batches, book, reach), schema), "lists")
 
     # Large lists are cut into blocks of members and of queries, and each pair of blocks is a task.
     cells = ["label", "list"]
-    sizes = placed.groupBy(cells).agg(F.sum(F.col("home").cast("int")).alias("members"), F.count(F.lit(1)).alias("queries"))
+    searches = placed.select("*", F.explode("lists").alias("list")).drop("lists")
+    sizes = searches.groupBy(cells).agg(F.count_if(F.col("home") == F.col("list")).alias("members"), F.count(F.lit(1)).alias("queries"))
     sizes = sizes.where("members > 0").select(*cells, F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("m"), F.ceil(F.col("queries") / BLOCK_ROWS).cast("int").alias("q"))
-    cut = placed.join(sizes, cells)
+    sizes = stage(sizes, "sizes")
     mine = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    fields = [*cells, "row", "col", "id", "unit", "copies", "member"]
-    members = cut.where("home").withColumn("row", mine("m")).withColumn("col", F.explode(F.expr("sequence(0, q - 1)"))).withColumn("member", F.lit(True))
-    queries = cut.withColumn("col", mine("q")).withColumn("row", F.explode(F.expr("sequence(0, m - 1)"))).withColumn("member", F.lit(False))
+    fields = [*cells, "row", "col", "id", "unit", "copies", "home", "member"]
+    members = placed.withColumn("list", F.col("home")).join(sizes, cells)
+    members = members.withColumn("row", mine("m")).withColumn("col", F.explode(F.expr("sequence(0, q - 1)"))).withColumn("member", F.lit(True))
+    queries = searches.join(sizes, cells).withColumn("col", mine("q")).withColumn("row", F.explode(F.expr("sequence(0, m - 1)"))).withColumn("member", F.lit(False))
     found = stage(
         members.select(fields)
         .unionByName(queries.select(fields))
