op10_ngram_jaccard_join: drop shared shingles that cannot link before documents are compared

Symptom: Cost grew faster than the data: from 0.1 to 0.5 GB, shuffled data grew with power 1.16 and CPU seconds with power 1.08.
Evidence: With more documents, more of them share a rare shingle by chance. Over 0.5 GB 2,451,353 such rows were joined with sizes and signatures, shuffled (339 MB) and compared, in the slowest stage (85 task seconds).
Fix: Each shingle now carries its place in its document and the document's size. All that two similar documents share follows their first shared shingle, so rows whose place leaves too little room for any partner are dropped where the shingles meet.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 908 -> 862 s, shuffle 0.93 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 109 -> 72 MB; at 6 GB of input CPU 5355 -> 3944 s, shuffle 11.45 -> 8.87 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 23.58 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 285 -> 185 MB; with hot keys, at 0.6 GB of input CPU 817 -> 722 s, shuffle 0.28 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.84 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 72 -> 68 MB.

@@ -6,8 +6,9 @@ never lists all pairs of a group; it works in five steps:
 1. A count sketch of fixed size puts all shingles in one global order, rare ones first.
 2. Documents with equal sets collapse into their smallest id.
 3. Two linked documents share a shingle among the first few of either in that
-   order, so only those few are shuffled. A parity signature, which bounds the
-   difference of two sets from below, discards chance meetings.
+   order, so only those few are shuffled. What follows the first shared shingle
+   bounds how much two documents can share, and a parity signature bounds the
+   difference of their sets from below. Both discard chance meetings.
 4. Each group of candidates is cut into blocks of documents. A task cuts the
    order of its shingles into fragments, counts partial overlaps per fragment,
    and sums them for each pair, a slice of the pairs at a time. It returns at
@@ -144,21 +145,47 @@ def _close_groups(ids: np.ndarray, sizes: np.ndarray, parity: list[bytes], up: i
     return np.concatenate([none, *a]), np.concatenate([none, *b])
 
 
+def _least_of_others(values: np.ndarray, starts: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each row the smallest value of the other rows in its group; groups have two rows or more."""
+    order = np.lexsort((values, group))
+    least = values[order[starts]][group]
+    least[order[starts]] = values[order[starts + 1]]
+    return least
+
+
+def _may_link(gram: np.ndarray, place: np.ndarray, size: np.ndarray, up: int, down: int) -> np.ndarray:
+    """Which rows, sorted by ``gram``, may show the first shingle that a document shares with a similar one.
+
+    All that two documents share comes at or after the ``place`` of that shingle
+    in either, so a late place leaves room only for small partners.
+    """
+    edge = np.concatenate([[True], gram[1:] != gram[:-1]])
+    starts, group = np.flatnonzero(edge), np.cumsum(edge) - 1
+    largest = ((size - place) * (up + down) - up * size) // up  # size of the largest possible partner
+    return (_least_of_others(size, starts, group) <= largest) & (-_least_of_others(-largest, starts, group) >= size)
+
+
 def _candidates(unique: DataFrame, threshold: Fraction) -> DataFrame:
     """Links between documents that share a rare shingle and may reach the threshold."""
     up, down = threshold.numerator, threshold.denominator
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep shingles that two documents share; a partition holds all rows of a shingle."""
-        found = [(b.column("gram").to_numpy(), b.column("doc_id").to_numpy()) for b in batches]
-        if not found:
+        """Keep shingles that two documents share and that may link them; a partition holds all rows of a shingle."""
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
-        gram, doc = (np.concatenate(x) for x in zip(*found, strict=True))
+        found = pa.Table.from_batches(held)
+        gram = found.column("gram").to_numpy()
         order = np.argsort(gram, kind="stable")
-        gram, doc = gram[order], doc[order]
+        gram = gram[order]
         same = np.concatenate([[False], gram[1:] == gram[:-1], [False]])
-        keep = same[1:] | same[:-1]
-        yield pa.RecordBatch.from_arrays([pa.array(gram[keep]), pa.array(doc[keep])], ["gram", "doc_id"])
+        shared = same[1:] | same[:-1]
+        gram, found = gram[shared], found.take(pa.array(order[shared]))
+        if len(gram) == 0:
+            return
+        place, size = (found.column(name).to_numpy().astype(np.int64) for name in ("place", "n_shingles"))
+        fits = pa.array(_may_link(gram, place, size, up, down))
+        yield from found.select(["gram", "doc_id"]).filter(fits).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = right = np.zeros(0, np.int64)
@@ -191,7 +218,7 @@ def _candidates(unique: DataFrame, threshold: Fraction) -> DataFrame:
             close(rest)
         yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
-    entries = unique.select(F.explode("rare").alias("gram"), "doc_id")
+    entries = unique.select(F.posexplode("rare").alias("place", "gram"), "doc_id", F.col("n_shingles").cast("int"))
     shared = entries.repartition("gram").mapInArrow(meet, "gram long, doc_id long")
     return (
         shared.join(unique.select("doc_id", "n_shingles", "parity"), "doc_id")
